@@ -10,6 +10,7 @@ from strata.functions.columns import (
     mean_of,
     zero_if_null,
 )
+from strata.functions.quantiles import order_statistics, value_counts
 
 __all__ = [
     "clean",
@@ -19,5 +20,7 @@ __all__ = [
     "div_round",
     "int_text",
     "mean_of",
+    "order_statistics",
+    "value_counts",
     "zero_if_null",
 ]

@@ -1,59 +1,91 @@
 """One runnable job per named computation.
 
-Each job takes a session and the folder holding the input tables, applies the
-default run context, and returns a DataFrame. Jobs that write (layer refreshes,
-logs, streams) keep their tables in a workspace under the cluster's checkpoint
-folder, keyed by the input folder, so reruns over the same inputs are idempotent.
+Each job takes a session and the folder holding the input tables
+(``<folder>/<table>.parquet``), applies the default run context, and returns a
+DataFrame. Jobs that write (layer refreshes, logs, snapshots) keep their tables in a
+workspace under the cluster's checkpoint folder, keyed by the input folder, and use a
+fixed run id, so rerunning a job over the same inputs is idempotent.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strata.context import RunContext
-from strata.operators import gold, rollups, silver
-from strata.sources.tables import load_bronze
+from strata.operators import (
+    anomalies,
+    changes,
+    checks,
+    gates,
+    gold,
+    governance,
+    metrics,
+    profiling,
+    reports,
+    rollups,
+    scoring,
+    silver,
+)
+from strata.plans import inventory, refresh
+from strata.session import workspace_for
+from strata.sources import landing
+from strata.sources.tables import load_bronze, read_table
+from strata.sources.warehouse import Warehouse
+from strata.streaming import ingest
 
 CTX = RunContext()
 
 
+def _bronze(spark: SparkSession, sf_dir: str):
+    return load_bronze(spark, sf_dir)
+
+
 def _silver(spark: SparkSession, sf_dir: str) -> dict[str, DataFrame]:
-    return silver.build_silver(load_bronze(spark, sf_dir), CTX.as_of)
+    return silver.build_silver(_bronze(spark, sf_dir), CTX.as_of)
 
 
 def _gold(spark: SparkSession, sf_dir: str) -> dict[str, DataFrame]:
     return gold.build_gold(_silver(spark, sf_dir), CTX.as_of)
 
 
-# Silver models -----------------------------------------------------------------------
+def _warehouse(spark: SparkSession, sf_dir: str) -> Warehouse:
+    return Warehouse(spark, workspace_for(spark, sf_dir))
+
+
+def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
+    return read_table(spark, sf_dir, name)
+
+
+# Silver models ----------------------------------------------------------------------
 
 def stg_customers(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return silver.stg_customers(load_bronze(spark, sf_dir).customers, CTX.as_of)
+    return silver.stg_customers(_bronze(spark, sf_dir).customers, CTX.as_of)
 
 
 def stg_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return silver.stg_orders(load_bronze(spark, sf_dir).orders, CTX.as_of)
+    return silver.stg_orders(_bronze(spark, sf_dir).orders, CTX.as_of)
 
 
 def stg_order_items(spark: SparkSession, sf_dir: str) -> DataFrame:
-    b = load_bronze(spark, sf_dir)
+    b = _bronze(spark, sf_dir)
     return silver.stg_order_items(b.order_items, b.products)
 
 
 def stg_products(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return silver.stg_products(load_bronze(spark, sf_dir).products)
+    return silver.stg_products(_bronze(spark, sf_dir).products)
 
 
 def stg_payments(spark: SparkSession, sf_dir: str) -> DataFrame:
-    b = load_bronze(spark, sf_dir)
+    b = _bronze(spark, sf_dir)
     return silver.stg_payments(b.payments, b.orders)
 
 
 def stg_shipments(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return silver.stg_shipments(load_bronze(spark, sf_dir).shipments)
+    return silver.stg_shipments(_bronze(spark, sf_dir).shipments)
 
 
-# Rollups and Gold models ---------------------------------------------------------------
+# Rollups and Gold models --------------------------------------------------------------
 
 def order_item_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
     return rollups.order_item_rollup(stg_order_items(spark, sf_dir))
@@ -101,3 +133,424 @@ def fact_payment_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
 def fact_shipment_performance(spark: SparkSession, sf_dir: str) -> DataFrame:
     s = _silver(spark, sf_dir)
     return gold.fact_shipment_performance(s["stg_shipments"], s["stg_orders"], s["stg_customers"])
+
+
+# Layer refreshes ------------------------------------------------------------------------
+
+def _column_tags(spark: SparkSession, sf_dir: str):
+    return governance.column_tag_map(_table(spark, sf_dir, "tag_assignments"))
+
+
+def silver_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return refresh.silver_refresh(
+        _warehouse(spark, sf_dir), _bronze(spark, sf_dir), CTX, _column_tags(spark, sf_dir)
+    )
+
+
+def gold_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
+    wh = _warehouse(spark, sf_dir)
+    tags = _column_tags(spark, sf_dir)
+    refresh.silver_refresh(wh, _bronze(spark, sf_dir), CTX, tags)
+    return refresh.gold_refresh(wh, CTX, None, tags)
+
+
+def gated_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return refresh.gated_refresh(
+        _warehouse(spark, sf_dir), _bronze(spark, sf_dir), CTX, _column_tags(spark, sf_dir)
+    )
+
+
+# Checks and gates -------------------------------------------------------------------------
+
+def null_key_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return checks.null_key_counts(_bronze(spark, sf_dir).tables())
+
+
+def duplicate_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return checks.duplicate_keys(_bronze(spark, sf_dir).tables())
+
+
+def duplicate_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return checks.duplicate_counts(_bronze(spark, sf_dir).tables())
+
+
+def bronze_row_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return checks.bronze_row_counts(_bronze(spark, sf_dir).tables())
+
+
+def negative_amounts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return checks.negative_amounts(_bronze(spark, sf_dir).tables())
+
+
+def orphan_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return checks.orphan_counts(_bronze(spark, sf_dir).tables())
+
+
+def bronze_expectations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return checks.bronze_expectations(_bronze(spark, sf_dir).tables())
+
+
+def accepted_values(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return checks.accepted_values(_silver(spark, sf_dir))
+
+
+def row_parity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    s = _silver(spark, sf_dir)
+    return checks.row_parity(s, gold.build_gold(s, CTX.as_of))
+
+
+def gate_bronze(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return gates.gate_bronze(_bronze(spark, sf_dir).tables())
+
+
+def gate_silver(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return gates.gate_silver(_silver(spark, sf_dir))
+
+
+def gate_gold(spark: SparkSession, sf_dir: str) -> DataFrame:
+    s = _silver(spark, sf_dir)
+    return gates.gate_gold(s, gold.build_gold(s, CTX.as_of))
+
+
+def gate_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    all_checks = gate_bronze(spark, sf_dir).unionByName(gate_silver(spark, sf_dir)).unionByName(gate_gold(spark, sf_dir))
+    return gates.gate_verdicts(all_checks)
+
+
+# Monitors -----------------------------------------------------------------------------------
+
+def _monitored_tables(spark: SparkSession, sf_dir: str) -> dict[str, DataFrame]:
+    b = _bronze(spark, sf_dir)
+    s = silver.build_silver(b, CTX.as_of)
+    g = gold.build_gold(s, CTX.as_of)
+    out = {f"bronze_{e}": df for e, df in b.tables().items()}
+    out.update(s)
+    out.update(g)
+    return out
+
+
+def measure_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
+    lines = _table(spark, sf_dir, "landing_lines")
+    fresh = landing.feed_freshness(lines, CTX.now)
+    measured = metrics.measure(
+        _monitored_tables(spark, sf_dir), _table(spark, sf_dir, "metric_bindings"), CTX.now, fresh
+    )
+    wh = _warehouse(spark, sf_dir)
+    wh.append_log(measured, refresh.METRIC_HISTORY, CTX.run_id)
+    return wh.read_log(refresh.METRIC_HISTORY, CTX.run_id)
+
+
+def metric_inventory(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return metrics.metric_inventory(_table(spark, sf_dir, "metric_bindings"))
+
+
+def latest_metric_status(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return metrics.latest_metric_status(_table(spark, sf_dir, "metric_history"))
+
+
+def quality_scorecard(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return metrics.quality_scorecard(_table(spark, sf_dir, "metric_history"))
+
+
+def metric_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return metrics.metric_trend(_table(spark, sf_dir, "metric_history"), "NULL_COUNT")
+
+
+# Landing files ---------------------------------------------------------------------------------
+
+def route_landing_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return landing.route_files(_table(spark, sf_dir, "landing_lines"))
+
+
+def read_orders_csv_strict(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return landing.read_feed_lines(_table(spark, sf_dir, "landing_lines"), "orders", lenient=False)
+
+
+def read_orders_csv_lenient(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return landing.read_feed_lines(_table(spark, sf_dir, "landing_lines"), "orders", lenient=True)
+
+
+def quarantine_landing_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
+    rows = landing.quarantine_rows(_table(spark, sf_dir, "landing_lines"))
+    wh = _warehouse(spark, sf_dir)
+    wh.append_log(rows, "quarantine", CTX.run_id)
+    return wh.read_log("quarantine", CTX.run_id)
+
+
+def feed_freshness(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return landing.feed_freshness(_table(spark, sf_dir, "landing_lines"), CTX.now)
+
+
+# Change capture ---------------------------------------------------------------------------------
+
+def orders_change_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return changes.change_feed(_table(spark, sf_dir, "bronze_orders_prior"), _table(spark, sf_dir, "bronze_orders"))
+
+
+def pending_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return changes.pending_changes(orders_change_feed(spark, sf_dir))
+
+
+# Profiling, anomalies, scoring ------------------------------------------------------------------
+
+def profile_bronze(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return refresh.profile_bronze(_warehouse(spark, sf_dir), _bronze(spark, sf_dir), CTX)
+
+
+def latest_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
+    wh = _warehouse(spark, sf_dir)
+    refresh.profile_bronze(wh, _bronze(spark, sf_dir), CTX)
+    return profiling.latest_profile(wh.read_log(refresh.PROFILE_LOG))
+
+
+def profile_wide(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return profiling.profile_wide(latest_profile(spark, sf_dir))
+
+
+def null_hotspots(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return profiling.null_hotspots(latest_profile(spark, sf_dir), 15)
+
+
+def amount_outliers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return anomalies.amount_outliers(stg_orders(spark, sf_dir))
+
+
+def high_discounts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return anomalies.high_discounts(stg_order_items(spark, sf_dir))
+
+
+def dormant_customers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    s = _silver(spark, sf_dir)
+    return anomalies.dormant_customers(s["stg_customers"], s["stg_orders"], CTX.as_of)
+
+
+def anomaly_flags(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return refresh.flag_anomalies(_warehouse(spark, sf_dir), _silver(spark, sf_dir), CTX)
+
+
+def anomaly_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return anomalies.anomaly_summary(anomaly_flags(spark, sf_dir))
+
+
+def anomaly_timeline(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return anomalies.anomaly_timeline(anomaly_flags(spark, sf_dir))
+
+
+def anomaly_details(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return anomalies.anomaly_details(anomaly_flags(spark, sf_dir), anomalies.ANOMALY_TYPES, 500)
+
+
+def rfm_quartile_cuts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return scoring.rfm_quartile_cuts(dim_customers(spark, sf_dir))
+
+
+def rfm_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return refresh.score_customers(_warehouse(spark, sf_dir), dim_customers(spark, sf_dir), CTX)
+
+
+def rfm_segments(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return scoring.rfm_segments(rfm_scores(spark, sf_dir))
+
+
+def run_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    b = _bronze(spark, sf_dir)
+    s = silver.build_silver(b, CTX.as_of)
+    g = gold.build_gold(s, CTX.as_of)
+    rfm = scoring.rfm_scores(g["dim_customers"], CTX.now)
+    return refresh.record_run_summary(_warehouse(spark, sf_dir), refresh.layer_tables(b, s, g, rfm), CTX)
+
+
+def layer_row_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    wh = _warehouse(spark, sf_dir)
+    run_summary(spark, sf_dir)
+    return reports.layer_row_counts(wh.read_log(refresh.RUN_SUMMARY_LOG))
+
+
+# Business reports ----------------------------------------------------------------------------------
+
+def kpi_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
+    g = _gold(spark, sf_dir)
+    return reports.kpi_totals(g["dim_customers"], g["dim_products"], g["fact_sales"])
+
+
+def daily_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return reports.daily_sales(fact_sales(spark, sf_dir))
+
+
+def revenue_kpis(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return reports.revenue_kpis(fact_daily_revenue(spark, sf_dir))
+
+
+def daily_revenue_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return reports.daily_revenue_trend(fact_daily_revenue(spark, sf_dir))
+
+
+def monthly_status_revenue(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return reports.monthly_status_revenue(stg_orders(spark, sf_dir))
+
+
+def channel_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return reports.channel_mix(stg_orders(spark, sf_dir))
+
+
+def orders_vs_customers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return reports.orders_vs_customers(fact_daily_revenue(spark, sf_dir))
+
+
+def customer_kpis(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return reports.customer_kpis(dim_customers(spark, sf_dir))
+
+
+def segment_tier_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return reports.segment_tier_summary(dim_customers(spark, sf_dir))
+
+
+def segment_spend(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return reports.segment_spend(dim_customers(spark, sf_dir))
+
+
+def loyalty_distribution(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return reports.loyalty_distribution(dim_customers(spark, sf_dir))
+
+
+def segment_detail(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return reports.segment_detail(segment_tier_summary(spark, sf_dir))
+
+
+def product_kpis(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return reports.product_kpis(dim_products(spark, sf_dir))
+
+
+def top_products(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return reports.top_products(dim_products(spark, sf_dir), 15)
+
+
+def category_revenue(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return reports.category_revenue(dim_products(spark, sf_dir))
+
+
+def low_stock(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return reports.low_stock(dim_products(spark, sf_dir), 10)
+
+
+def shipment_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return reports.shipment_summary(fact_shipment_performance(spark, sf_dir))
+
+
+def carrier_performance(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return reports.carrier_performance(shipment_summary(spark, sf_dir))
+
+
+def speed_distribution(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return reports.speed_distribution(fact_shipment_performance(spark, sf_dir))
+
+
+def operations_kpis(spark: SparkSession, sf_dir: str) -> DataFrame:
+    s = _silver(spark, sf_dir)
+    return reports.operations_kpis(s["stg_shipments"], gold.fact_payment_summary(s["stg_orders"], s["stg_payments"]))
+
+
+def payment_outcomes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return reports.payment_outcomes(fact_payment_summary(spark, sf_dir))
+
+
+def payment_health(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return reports.payment_health(payment_outcomes(spark, sf_dir))
+
+
+# Governance -------------------------------------------------------------------------------------------
+
+def _assignments(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return _table(spark, sf_dir, "tag_assignments")
+
+
+def tag_references(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return governance.tag_references(_assignments(spark, sf_dir))
+
+
+def tag_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
+    a = _assignments(spark, sf_dir)
+    wh = _warehouse(spark, sf_dir)
+    for (schema, table), tags in governance.table_tag_map(a).items():
+        wh.set_table_properties(schema.lower(), table.lower(), {f"tag.{k}": v for k, v in tags.items()})
+    return governance.tag_tables(a)
+
+
+def tag_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return governance.tag_columns(_assignments(spark, sf_dir))
+
+
+def tag_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return governance.tag_coverage(_assignments(spark, sf_dir))
+
+
+def tag_distribution(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return governance.tag_distribution(_assignments(spark, sf_dir))
+
+
+def pii_inventory(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return governance.pii_inventory(_assignments(spark, sf_dir))
+
+
+def pii_propagation(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return governance.pii_propagation(_assignments(spark, sf_dir))
+
+
+def _full_run(spark: SparkSession, sf_dir: str) -> dict[tuple[str, str], DataFrame | None]:
+    """Run every layer and log once (gates not enforced) and map the maintained tables."""
+    wh = _warehouse(spark, sf_dir)
+    b = _bronze(spark, sf_dir)
+    tags = _column_tags(spark, sf_dir)
+    refresh.silver_refresh(wh, b, CTX, tags)
+    s = refresh.published_silver(wh)
+    refresh.gold_refresh(wh, CTX, s, tags)
+    g = refresh.published_gold(wh)
+    refresh.profile_bronze(wh, b, CTX)
+    refresh.flag_anomalies(wh, s, CTX)
+    rfm = refresh.score_customers(wh, g["dim_customers"], CTX)
+    refresh.record_run_summary(wh, refresh.layer_tables(b, s, g, rfm), CTX)
+    out: dict[tuple[str, str], DataFrame | None] = {("BRONZE", e.upper()): df for e, df in b.tables().items()}
+    out[("BRONZE", "DATA_PROFILE_LOG")] = wh.read_log(refresh.PROFILE_LOG, CTX.run_id)
+    out.update({("SILVER", n.upper()): df for n, df in s.items()})
+    out[("SILVER", "ANOMALY_FLAGS")] = wh.read_log(refresh.ANOMALY_LOG, CTX.run_id)
+    out.update({("GOLD", n.upper()): df for n, df in g.items()})
+    out[("GOLD", "CUSTOMER_RFM_SCORES")] = rfm
+    out[("GOLD", "PIPELINE_RUN_SUMMARY")] = wh.read_log(refresh.RUN_SUMMARY_LOG, CTX.run_id)
+    return out
+
+
+def table_inventory(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return inventory.table_inventory(spark, _full_run(spark, sf_dir))
+
+
+def layer_consistency(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return inventory.layer_consistency(table_inventory(spark, sf_dir))
+
+
+def governance_kpis(spark: SparkSession, sf_dir: str) -> DataFrame:
+    a = _assignments(spark, sf_dir)
+    bindings = _table(spark, sf_dir, "metric_bindings")
+    tagged = governance.tag_tables(a).agg(
+        F.countDistinct("object_schema", "object_name").alias("tagged_tables")
+    )
+    total = governance.inventory_tables(spark).agg(F.count(F.lit(1)).alias("total_tables"))
+    pii = governance.pii_inventory(a).agg(F.count(F.lit(1)).alias("pii_columns"))
+    b = bindings.agg(
+        F.count(F.lit(1)).alias("bindings"),
+        F.count_if(F.col("schedule_status") == "STARTED").alias("started_bindings"),
+    )
+    flags = anomaly_flags(spark, sf_dir).agg(F.count(F.lit(1)).alias("anomalies"))
+    return checks.one_row([tagged, total, pii, b, flags]).select(
+        *[F.col(c).cast("bigint").alias(c) for c in
+          ["tagged_tables", "total_tables", "pii_columns", "bindings", "started_bindings", "anomalies"]]
+    )
+
+
+# Streams ------------------------------------------------------------------------------------------------
+
+def appended_order_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Deliver the rows of Bronze orders downstream once each, from a checkpointed stream."""
+    base = f"{workspace_for(spark, sf_dir)}/streams"
+    return ingest.deliver_rows(
+        spark, sf_dir, "bronze_orders.parquet", "orders", f"{base}/delivered/orders", f"{base}/checkpoints/delivered_orders"
+    )
