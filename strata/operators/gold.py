@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions import days_between, div_round, mean_of, zero_if_null
+from strata.operators.silver import Layer
 from strata.operators.rollups import (
     order_item_rollup,
     order_payment_rollup,
@@ -558,16 +559,21 @@ def fact_shipment_performance(
     )
 
 
-def build_gold(silver: dict[str, DataFrame], as_of: date, max_days: int | None = None) -> dict[str, DataFrame]:
-    """All seven Gold models from the six Silver tables, keyed by table name."""
-    c, o, i = silver["stg_customers"], silver["stg_orders"], silver["stg_order_items"]
-    p, pay, s = silver["stg_products"], silver["stg_payments"], silver["stg_shipments"]
-    return {
-        "dim_customers": dim_customers(c, o, pay, as_of),
-        "dim_products": dim_products(p, i, o),
-        "dim_dates": dim_dates(o, max_days),
-        "fact_sales": fact_sales(o, c, i, pay, s),
-        "fact_daily_revenue": fact_daily_revenue(o, i),
-        "fact_payment_summary": fact_payment_summary(o, pay),
-        "fact_shipment_performance": fact_shipment_performance(s, o, c),
-    }
+def build_gold(silver: dict[str, DataFrame], as_of: date, max_days: int | None = None) -> Layer:
+    """All seven Gold models from the six Silver tables, keyed by table name (built on use)."""
+    s = silver
+    return Layer(
+        {
+            "dim_customers": lambda: dim_customers(s["stg_customers"], s["stg_orders"], s["stg_payments"], as_of),
+            "dim_products": lambda: dim_products(s["stg_products"], s["stg_order_items"], s["stg_orders"]),
+            "dim_dates": lambda: dim_dates(s["stg_orders"], max_days),
+            "fact_sales": lambda: fact_sales(
+                s["stg_orders"], s["stg_customers"], s["stg_order_items"], s["stg_payments"], s["stg_shipments"]
+            ),
+            "fact_daily_revenue": lambda: fact_daily_revenue(s["stg_orders"], s["stg_order_items"]),
+            "fact_payment_summary": lambda: fact_payment_summary(s["stg_orders"], s["stg_payments"]),
+            "fact_shipment_performance": lambda: fact_shipment_performance(
+                s["stg_shipments"], s["stg_orders"], s["stg_customers"]
+            ),
+        }
+    )

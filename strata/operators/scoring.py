@@ -9,6 +9,7 @@ plain projection over the customers.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,8 +22,10 @@ NULL_RECENCY = 9999
 
 
 def buyers(dim_customers: DataFrame) -> DataFrame:
-    """Customers with at least one order."""
-    return dim_customers.where(F.col("total_orders") > 0)
+    """Customers with at least one order, narrowed to the columns scoring reads."""
+    return dim_customers.where(F.col("total_orders") > 0).select(
+        "customer_id", *[col for _, col in RFM_METRICS]
+    )
 
 
 def quartile_cuts(df: DataFrame, col: str) -> tuple[int, list]:
@@ -38,9 +41,16 @@ def quartile_cuts(df: DataFrame, col: str) -> tuple[int, list]:
 
 
 def rfm_cuts(dim_customers: DataFrame) -> dict[str, tuple[int, list]]:
-    """Cuts of recency, frequency and monetary value over buying customers."""
-    b = buyers(dim_customers)
-    return {m: quartile_cuts(b, col) for m, col in RFM_METRICS}
+    """Cuts of recency, frequency and monetary value over buying customers.
+
+    The narrow buyer projection is persisted (memory, spilling to disk) while the
+    three searches run, so the customer dimension is computed once.
+    """
+    b = buyers(dim_customers).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return {m: quartile_cuts(b, col) for m, col in RFM_METRICS}
+    finally:
+        b.unpersist()
 
 
 def rfm_quartile_cuts(dim_customers: DataFrame, cuts: dict | None = None) -> DataFrame:

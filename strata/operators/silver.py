@@ -202,13 +202,53 @@ def stg_shipments(shipments: DataFrame) -> DataFrame:
     )
 
 
-def build_silver(bronze, as_of: date) -> dict[str, DataFrame]:
-    """All six Silver models from the Bronze feeds, keyed by table name."""
-    return {
-        "stg_customers": stg_customers(bronze.customers, as_of),
-        "stg_orders": stg_orders(bronze.orders, as_of),
-        "stg_order_items": stg_order_items(bronze.order_items, bronze.products),
-        "stg_products": stg_products(bronze.products),
-        "stg_payments": stg_payments(bronze.payments, bronze.orders),
-        "stg_shipments": stg_shipments(bronze.shipments),
-    }
+class Layer(dict):
+    """A table map whose DataFrames are defined on first use.
+
+    Iterating or asking for a table builds it once; tables never asked for cost
+    nothing, so a job that needs two Silver tables does not analyse six.
+    """
+
+    def __init__(self, builders: dict):
+        super().__init__()
+        self._builders = builders
+
+    def __missing__(self, key):
+        df = self._builders[key]()
+        self[key] = df
+        return df
+
+    def __contains__(self, key):
+        return key in self._builders
+
+    def __iter__(self):
+        return iter(self._builders)
+
+    def __len__(self):
+        return len(self._builders)
+
+    def keys(self):
+        return list(self._builders)
+
+    def items(self):
+        return [(k, self[k]) for k in self._builders]
+
+    def values(self):
+        return [self[k] for k in self._builders]
+
+    def get(self, key, default=None):
+        return self[key] if key in self._builders else default
+
+
+def build_silver(bronze, as_of: date) -> Layer:
+    """All six Silver models from the Bronze feeds, keyed by table name (built on use)."""
+    return Layer(
+        {
+            "stg_customers": lambda: stg_customers(bronze.customers, as_of),
+            "stg_orders": lambda: stg_orders(bronze.orders, as_of),
+            "stg_order_items": lambda: stg_order_items(bronze.order_items, bronze.products),
+            "stg_products": lambda: stg_products(bronze.products),
+            "stg_payments": lambda: stg_payments(bronze.payments, bronze.orders),
+            "stg_shipments": lambda: stg_shipments(bronze.shipments),
+        }
+    )

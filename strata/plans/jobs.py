@@ -50,7 +50,7 @@ def _gold(spark: SparkSession, sf_dir: str) -> dict[str, DataFrame]:
 
 
 def _warehouse(spark: SparkSession, sf_dir: str) -> Warehouse:
-    return Warehouse(spark, workspace_for(spark, sf_dir))
+    return Warehouse(spark, workspace_for(spark, sf_dir), register=False)
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -61,12 +62,8 @@ def silver_refresh(
 ) -> DataFrame:
     """Rebuild and publish the six Silver tables; one (table_name, row_count) row each."""
     models = silver.build_silver(bronze, ctx.as_of)
-    version = _version(ctx)
-    counts = [
-        (name, wh.publish(_tagged(df, "silver", name, column_tags), "silver", name, version))
-        for name, df in models.items()
-    ]
-    return _counts_frame(wh.spark, counts)
+    frames = {name: _tagged(df, "silver", name, column_tags) for name, df in models.items()}
+    return _counts_frame(wh.spark, wh.publish_all(frames, "silver", _version(ctx)))
 
 
 def published_silver(wh: Warehouse) -> dict[str, DataFrame]:
@@ -83,12 +80,8 @@ def gold_refresh(
     """Rebuild and publish the seven Gold tables from published Silver."""
     s = silver_tables if silver_tables is not None else published_silver(wh)
     models = gold.build_gold(s, ctx.as_of)
-    version = _version(ctx)
-    counts = [
-        (name, wh.publish(_tagged(df, "gold", name, column_tags), "gold", name, version))
-        for name, df in models.items()
-    ]
-    return _counts_frame(wh.spark, counts)
+    frames = {name: _tagged(df, "gold", name, column_tags) for name, df in models.items()}
+    return _counts_frame(wh.spark, wh.publish_all(frames, "gold", _version(ctx)))
 
 
 def profile_bronze(wh: Warehouse, bronze: Bronze, ctx: RunContext) -> DataFrame:
@@ -106,9 +99,17 @@ def flag_anomalies(wh: Warehouse, silver_tables: dict[str, DataFrame], ctx: RunC
 
 
 def score_customers(wh: Warehouse, dim_customers: DataFrame, ctx: RunContext) -> DataFrame:
-    """Replace the RFM snapshot with fresh scores (empty when nobody bought)."""
-    scores = scoring.rfm_scores(dim_customers, ctx.now)
-    wh.write_snapshot(scores, RFM_SNAPSHOT, _version(ctx))
+    """Replace the RFM snapshot with fresh scores (empty when nobody bought).
+
+    The buyers' four scoring columns are persisted for the cut searches and the
+    scoring pass, then released once the snapshot is written.
+    """
+    narrow = scoring.buyers(dim_customers).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        cuts = {m: scoring.quartile_cuts(narrow, col) for m, col in scoring.RFM_METRICS}
+        wh.write_snapshot(scoring.rfm_scores(narrow, ctx.now, cuts), RFM_SNAPSHOT, _version(ctx))
+    finally:
+        narrow.unpersist()
     return wh.read("gold", RFM_SNAPSHOT)
 
 

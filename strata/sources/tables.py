@@ -72,15 +72,41 @@ BRONZE_COLUMNS = {
 
 ENTITIES = list(BRONZE_COLUMNS)
 
+# Declared schemas of the other input tables.
+INPUT_SCHEMAS = {
+    "landing_lines": "file_path string, arrived_at timestamp_ntz, line_number bigint, line_text string",
+    "metric_bindings": "table_schema string, ref_entity_name string, metric_name string, ref_arguments string, "
+    "schedule string, schedule_status string",
+    "metric_history": "measurement_time timestamp_ntz, table_schema string, table_name string, metric_name string, "
+    "argument_names string, value bigint",
+    "tag_assignments": "assigned_at timestamp_ntz, object_schema string, object_name string, column_name string, "
+    "tag_name string, tag_value string",
+}
+
 
 def ddl(entity: str) -> str:
     """The Bronze schema of a feed as a DDL string."""
     return ", ".join(f"{name} {dtype}" for name, dtype in BRONZE_COLUMNS[entity])
 
 
+def declared_schema(name: str) -> str | None:
+    """The declared schema of an input table, if it has one."""
+    if name in INPUT_SCHEMAS:
+        return INPUT_SCHEMAS[name]
+    for prefix in ("bronze_", ""):
+        entity = name[len(prefix):] if name.startswith(prefix) else None
+        if entity in BRONZE_COLUMNS:
+            return ddl(entity)
+    if name == "bronze_orders_prior":
+        return ddl("orders")
+    return None
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Scan ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """Scan ``<folder>/<name>.parquet`` with its declared schema (no footer inference)."""
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    schema = declared_schema(name)
+    return spark.read.schema(schema).parquet(path) if schema else spark.read.parquet(path)
 
 
 @dataclass

@@ -2,10 +2,11 @@
 
 Plain Parquet has no transactions, so a model is never overwritten in place. Each
 publish writes a new version folder ``<root>/<layer>/<table>/v=<version>``; only once
-that write has committed is a row appended to the manifest ``<root>/_manifest``.
-Readers resolve a table through the manifest's newest row, so they see the previous
-version or the new one, never a partial write. The session catalog is pointed at the
-newest version too, and carries table tags as table properties.
+every table of a refresh has committed is one set of rows appended to the manifest
+``<root>/_manifest``. Readers resolve a table through the manifest's newest row, so
+they see the previous versions or the new ones, never a partial write. Catalog tables
+(``<layer>.<table>``) can be pointed at the current version and carry table tags as
+table properties.
 
 Logs (profiles, anomalies, run summaries, metric results) are partitioned by run, and
 a run rewrites only its own partition: retrying a run replaces its rows, a new run
@@ -15,11 +16,13 @@ adds rows, earlier runs stay.
 from __future__ import annotations
 
 import re
+import uuid
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 MANIFEST = "_manifest"
 PROPERTIES = "_table_properties"
@@ -33,7 +36,7 @@ def _safe(name: str) -> str:
 class Warehouse:
     """Bronze, Silver and Gold tables and run logs under one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str, register: bool = True):
+    def __init__(self, spark: SparkSession, root: str, register: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
         self.register = register
@@ -43,19 +46,56 @@ class Warehouse:
     def version_path(self, layer: str, name: str, version: str) -> str:
         return f"{self.root}/{layer}/{name}/v={_safe(version)}"
 
-    def publish(self, df: DataFrame, layer: str, name: str, version: str) -> int:
-        """Write ``df`` as a new version of ``layer.name`` and make it current; return its rows."""
+    def write_version(self, df: DataFrame, layer: str, name: str, version: str) -> tuple[str, int]:
+        """Write ``df`` as a new, not yet visible version; return (path, rows written).
+
+        The row count is observed while writing (an aggregate over the committed
+        result tasks), so the data is not read twice.
+        """
         path = self.version_path(layer, name, version)
-        df.write.mode("overwrite").parquet(path)
-        rows = self.spark.read.parquet(path).count()
-        entry = self.spark.createDataFrame(
-            [(layer, name, version, path, rows, datetime.now())],
-            "layer string, table_name string, version string, path string, row_count bigint, published_at timestamp_ntz",
+        obs = Observation(f"rows-{uuid.uuid4().hex}")
+        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+        return path, int(obs.get["rows"])
+
+    def commit(self, entries: list[tuple[str, str, str, str, int]]) -> None:
+        """Make written versions current: one manifest append for all of them.
+
+        ``entries`` are (layer, table_name, version, path, rows). Readers switch to
+        all of them together, so a layer refresh becomes visible as a whole.
+        """
+        stamp = datetime.now()
+        rows = [(layer, name, version, path, n, stamp) for layer, name, version, path, n in entries]
+        (
+            self.spark.createDataFrame(
+                rows,
+                "layer string, table_name string, version string, path string, row_count bigint, "
+                "published_at timestamp_ntz",
+            )
+            .coalesce(1)
+            .write.mode("append")
+            .parquet(f"{self.root}/{MANIFEST}")
         )
-        entry.coalesce(1).write.mode("append").parquet(f"{self.root}/{MANIFEST}")
         if self.register:
-            self._point_catalog(layer, name, path)
-        return rows
+            for layer, name, _, path, _ in entries:
+                self._point_catalog(layer, name, path)
+
+    def publish_all(
+        self, frames: dict[str, DataFrame], layer: str, version: str, parallel: int = 4
+    ) -> list[tuple[str, int]]:
+        """Write every table of a layer, then publish them together; return (name, rows).
+
+        Up to ``parallel`` tables are written as concurrent Spark jobs, so small
+        tables do not leave the cluster idle while a large one finishes.
+        """
+        names = list(frames)
+        with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(names)))) as pool:
+            results = list(pool.map(lambda n: self.write_version(frames[n], layer, n, version), names))
+        self.commit([(layer, n, version, path, rows) for n, (path, rows) in zip(names, results)])
+        return [(n, rows) for n, (_, rows) in zip(names, results)]
+
+    def publish(self, df: DataFrame, layer: str, name: str, version: str) -> int:
+        """Write ``df`` as a new version of ``layer.name`` and make it current; return its rows."""
+        return dict(self.publish_all({name: df}, layer, version))[name]
 
     def _manifest(self) -> DataFrame | None:
         try:
@@ -80,14 +120,23 @@ class Warehouse:
         path = self.current_path(layer, name)
         return None if path is None else self.spark.read.parquet(path)
 
+    def current_paths(self, layer: str) -> dict[str, str]:
+        """Folders of the newest versions of every published table of a layer (one query)."""
+        m = self._manifest()
+        if m is None:
+            return {}
+        rows = (
+            m.where(F.col("layer") == layer)
+            .groupBy("table_name")
+            .agg(F.max(F.struct("published_at", "version", "path")).alias("m"))
+            .collect()
+        )
+        return {r["table_name"]: r["m"]["path"] for r in rows}
+
     def read_layer(self, layer: str, names: list[str]) -> dict[str, DataFrame]:
         """Current versions of several tables of one layer (missing ones left out)."""
-        out = {}
-        for n in names:
-            df = self.read(layer, n)
-            if df is not None:
-                out[n] = df
-        return out
+        paths = self.current_paths(layer)
+        return {n: self.spark.read.parquet(paths[n]) for n in names if n in paths}
 
     def _point_catalog(self, layer: str, name: str, path: str) -> None:
         db = _safe(layer)
@@ -99,10 +148,15 @@ class Warehouse:
             self.spark.sql(f"CREATE TABLE {db}.{name} USING parquet LOCATION '{path}'")
 
     def set_table_properties(self, layer: str, name: str, props: dict[str, str]) -> None:
-        """Set table properties on the catalog table (re-setting equal values changes nothing)."""
+        """Set table properties on the catalog table of the current version (re-setting
+        equal values changes nothing). Tables never published are skipped."""
         db = _safe(layer)
-        if not props or not self.spark.catalog.tableExists(f"{db}.{name}"):
+        if not props:
+            return
+        path = self.current_path(layer, name)
+        if path is None:
             return
+        self._point_catalog(layer, name, path)
         kv = ", ".join(f"'{k}' = '{v}'" for k, v in sorted(props.items()))
         self.spark.sql(f"ALTER TABLE {db}.{name} SET TBLPROPERTIES ({kv})")
 

@@ -115,7 +115,7 @@ def test_pii_tags_ride_along_in_column_metadata(spark, scratch, data_root):
 
 
 def test_table_properties_carry_table_tags(spark, scratch):
-    wh = Warehouse(spark, scratch, register=True)
+    wh = Warehouse(spark, scratch)
     refresh.silver_refresh(wh, clean_bronze(spark), CTX)
     wh.set_table_properties("silver", "stg_orders", {"tag.PIPELINE_LAYER": "SILVER"})
     wh.set_table_properties("silver", "stg_orders", {"tag.PIPELINE_LAYER": "SILVER"})
