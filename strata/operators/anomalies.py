@@ -11,10 +11,11 @@ from __future__ import annotations
 from datetime import date
 from decimal import ROUND_HALF_EVEN, Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions import int_text, order_statistics
+from strata.functions.copies import expand_counts
 
 FLAG_COLUMNS = ["table_name", "record_id", "anomaly_type", "details"]
 LOG_COLUMNS = ["anomaly_id", *FLAG_COLUMNS, "detected_at"]
@@ -115,11 +116,12 @@ def anomaly_rows(silver: dict[str, DataFrame], as_of: date) -> DataFrame:
 def stamp_flags(flags: DataFrame, run_id: str, detected_at) -> DataFrame:
     """Add a run-stable id and the detection time to flag rows.
 
-    Identical flags (a repeated customer row) are numbered within their group; the id
-    hashes the run, the flag and that number, so a retried run yields the same ids.
+    Identical flags (a repeated customer row) are counted, then expanded back with a
+    copy number 0..n-1 in bounded chunks; the id hashes the run, the flag and that
+    number, so a retried run yields the same ids and no group lands in one task.
     """
-    w = Window.partitionBy(*FLAG_COLUMNS).orderBy(*FLAG_COLUMNS)
-    numbered = flags.withColumn("_k", F.row_number().over(w))
+    counted = flags.groupBy(*FLAG_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    numbered = expand_counts(counted, "_n", "_k")
     key = F.concat_ws("|", F.lit(run_id), *[F.coalesce(F.col(c), F.lit("")) for c in FLAG_COLUMNS], F.col("_k").cast("string"))
     return numbered.select(
         F.sha2(key, 256).alias("anomaly_id"), *FLAG_COLUMNS, F.lit(detected_at).cast("timestamp_ntz").alias("detected_at")

@@ -2,8 +2,10 @@
 
 The feed is the bag difference in both directions: a row seen m times in the old
 snapshot and n times in the new one yields max(n - m, 0) inserts and max(m - n, 0)
-deletes. ``exceptAll`` computes exactly that, NULLs comparing equal, as a distributed
-aggregate. A key with both an insert and a delete is an update.
+deletes. Both snapshots are tagged -1 / +1 and summed per distinct row (NULLs group
+together) with map-side partial aggregation, so a row repeated in a large share of the
+table costs one row per task; the surplus is then expanded back into rows in bounded
+chunks spread over partitions. A key with both an insert and a delete is an update.
 """
 
 from __future__ import annotations
@@ -11,16 +13,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.functions.copies import expand_counts
+
 
 def change_feed(old: DataFrame | None, new: DataFrame, key: str = "order_id") -> DataFrame:
     """Inserts and deletes turning ``old`` into ``new``, with an ``is_update`` flag."""
     cols = new.columns
-    if old is None:
-        inserts, deletes = new, new.limit(0)
-    else:
-        old = old.select(*cols)
-        inserts, deletes = new.exceptAll(old), old.exceptAll(new)
-    feed = inserts.withColumn("action", F.lit("INSERT")).unionByName(deletes.withColumn("action", F.lit("DELETE")))
+    tagged = new.withColumn("_d", F.lit(1))
+    if old is not None:
+        tagged = tagged.unionByName(old.select(*cols).withColumn("_d", F.lit(-1)))
+    net = tagged.groupBy(*cols).agg(F.sum("_d").alias("_net")).where(F.col("_net") != 0)
+    surplus = net.select(
+        *cols,
+        F.when(F.col("_net") > 0, "INSERT").otherwise("DELETE").alias("action"),
+        F.abs("_net").alias("_count"),
+    )
+    feed = expand_counts(surplus, "_count").drop("_copy")
     both = (
         feed.where(F.col(key).isNotNull())
         .groupBy(key)

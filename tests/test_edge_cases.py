@@ -278,3 +278,12 @@ def test_order_statistics_brute_force(spark, monkeypatch, direct_limit):
     assert n == len(ordered)
     for p in positions:
         assert got[p] == (ordered[p] if p < n else None)
+
+
+def test_expand_counts_splits_hot_groups(spark):
+    from strata.functions.copies import expand_counts
+
+    df = spark.createDataFrame([("a", 25), ("b", 1), ("c", 0)], "k string, n bigint")
+    out = expand_counts(df, "n", chunk=7).collect()
+    got = sorted((r["k"], r["_copy"]) for r in out)
+    assert got == sorted([("a", i) for i in range(25)] + [("b", 0)])
