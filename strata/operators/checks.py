@@ -13,6 +13,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.functions.frames import side_by_side, union_all
+
 # Keys of the six Bronze feeds, in feed order.
 BRONZE_KEYS = {
     "customers": "customer_id",
@@ -71,7 +73,7 @@ def monitor_surplus(key: str) -> Column:
 
 def one_row(frames: list[DataFrame]) -> DataFrame:
     """Combine one-row aggregates side by side (each input has exactly one row)."""
-    return reduce(lambda a, b: a.crossJoin(b), frames)
+    return side_by_side(frames)
 
 
 def check_rows(metrics: DataFrame, rows: list[tuple[str, ...]], fields: list[str]) -> DataFrame:
@@ -163,7 +165,7 @@ def duplicate_keys(bronze: dict[str, DataFrame]) -> DataFrame:
         )
         for t in ("orders", "customers", "products")
     ]
-    return reduce(DataFrame.unionByName, parts)
+    return union_all(parts)
 
 
 def duplicate_counts(bronze: dict[str, DataFrame]) -> DataFrame:
@@ -256,7 +258,7 @@ def accepted_values(silver: dict[str, DataFrame], domains=SILVER_DOMAINS) -> Dat
             .agg(F.count(F.lit(1)).alias("bad_rows"))
             .select(F.lit(table).alias("table_name"), F.lit(col).alias("column_name"), "bad_value", "bad_rows")
         )
-    return reduce(DataFrame.unionByName, parts)
+    return union_all(parts)
 
 
 # (Gold table, Silver table) pairs expected to match one to one.

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.functions.frames import union_all
+
 LOG_COLUMNS = ["profile_run_id", "table_name", "column_name", "metric", "metric_value", "profiled_at"]
 
 
@@ -52,11 +54,7 @@ def profile_table(df: DataFrame, table: str, run_id: str, profiled_at) -> DataFr
 
 def profile_tables(tables: dict[str, DataFrame], run_id: str, profiled_at) -> DataFrame:
     """Profile rows of every table, keyed by table name."""
-    parts = [profile_table(df, name, run_id, profiled_at) for name, df in tables.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_all([profile_table(df, name, run_id, profiled_at) for name, df in tables.items()])
 
 
 def newest_run(log: DataFrame, time_col: str, id_col: str) -> DataFrame:

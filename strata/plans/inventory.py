@@ -7,11 +7,11 @@ is needed.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.functions.frames import union_all
+
 from strata.operators.governance import INVENTORY_TABLES
 
 INVENTORY_SCHEMA = "table_schema string, table_name string, row_count bigint, bytes bigint, last_altered timestamp_ntz"
@@ -41,7 +41,7 @@ def table_inventory(spark: SparkSession, tables: dict[tuple[str, str], DataFrame
                 parts.append(spark.createDataFrame([(schema, name, 0, 0, None)], INVENTORY_SCHEMA))
             else:
                 parts.append(table_stats(df, schema, name))
-    inv = reduce(DataFrame.unionByName, parts)
+    inv = union_all(parts)
     return inv.select(
         "table_schema",
         "table_name",

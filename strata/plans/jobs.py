@@ -18,6 +18,7 @@ from strata.operators import (
     changes,
     checks,
     gates,
+    model_tests,
     gold,
     governance,
     metrics,
@@ -199,6 +200,13 @@ def row_parity(spark: SparkSession, sf_dir: str) -> DataFrame:
     return checks.row_parity(s, gold.build_gold(s, CTX.as_of))
 
 
+def model_contract_tests(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Column tests on the six Silver and seven Gold models."""
+    s = _silver(spark, sf_dir)
+    g = gold.build_gold(s, CTX.as_of)
+    return model_tests.model_contract_tests({**dict(s.items()), **dict(g.items())})
+
+
 def gate_bronze(spark: SparkSession, sf_dir: str) -> DataFrame:
     return gates.gate_bronze(_bronze(spark, sf_dir).tables())
 

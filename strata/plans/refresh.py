@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from strata.context import RunContext
+from strata.functions.frames import union_all
 from strata.operators import anomalies, gates, gold, governance, profiling, scoring, silver
 from strata.sources.tables import Bronze
 from strata.sources.warehouse import Warehouse
@@ -130,10 +131,7 @@ def run_summary_rows(spark: SparkSession, tables: dict[tuple[str, str], DataFram
         else:
             part = df.agg(F.count(F.lit(1)).alias("row_count"))
         parts.append(part.select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "row_count"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(
+    return union_all(parts).select(
         F.lit(ctx.run_id).alias("run_id"),
         "layer",
         "table_name",

@@ -19,13 +19,20 @@ JOB_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
+# Settings fixed when the session starts. Python call-site capture for error messages
+# costs JVM round trips on every DataFrame call while plans are built; jobs build large
+# plans, so it is off.
+SESSION_CONF = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(master: str | None = None, app_name: str = "strata", **conf: str) -> SparkSession:
     """Create or reuse a session with the job settings applied."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**JOB_CONF, **conf}.items():
+    for key, value in {**SESSION_CONF, **JOB_CONF, **conf}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     apply_job_conf(spark)

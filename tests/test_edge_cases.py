@@ -287,3 +287,18 @@ def test_expand_counts_splits_hot_groups(spark):
     out = expand_counts(df, "n", chunk=7).collect()
     got = sorted((r["k"], r["_copy"]) for r in out)
     assert got == sorted([("a", i) for i in range(25)] + [("b", 0)])
+
+
+def test_model_test_kinds_against_brute_force(spark):
+    from strata.operators.model_tests import model_contract_tests
+
+    child = spark.createDataFrame([(1, "A"), (1, "B"), (2, None), (None, "Z"), (9, "Z")], "k bigint, v string")
+    parent = spark.createDataFrame([(1,), (2,)], "k bigint")
+    tests = [
+        ("c", "k", "unique", None),
+        ("c", "k", "not_null", None),
+        ("c", "v", "accepted_values", ["A", "B"]),
+        ("c", "k", "relationships", ("p", "k")),
+    ]
+    got = {r["test"]: r["failures"] for r in model_contract_tests({"c": child, "p": parent}, tests).collect()}
+    assert got == {"unique": 1, "not_null": 1, "accepted_values": 1, "relationships": 1}
