@@ -90,7 +90,11 @@ def profile_wide(latest: DataFrame) -> DataFrame:
 
 
 def null_hotspots(latest: DataFrame, k: int = 15) -> DataFrame:
-    """The k columns with the highest NULL percentage above 0 (a top-k report)."""
+    """The k columns with the highest NULL percentage above 0 (a top-k report).
+
+    Pass the newest run's rows for the latest view (k = 15), or the whole profile log
+    (with table_name, column_name, metric, metric_value) for the top 20 of all runs.
+    """
     pct = F.col("metric_value").try_cast("double")
     top = (
         latest.where((F.col("metric") == "NULL_PCT") & (pct > 0))

@@ -84,16 +84,33 @@ def daily_revenue_trend(fact_daily_revenue: DataFrame) -> DataFrame:
     return fact_daily_revenue.select("revenue_date", "gross_revenue").orderBy(F.col("revenue_date").asc_nulls_last())
 
 
-def monthly_status_revenue(stg_orders: DataFrame) -> DataFrame:
-    """Revenue per calendar month and cleaned status."""
-    return stg_orders.groupBy(F.trunc("order_date", "month").alias("month"), "status").agg(
-        F.sum("total_amount").cast("decimal(38,2)").alias("revenue")
-    )
+def monthly_status_revenue(stg_orders: DataFrame, statuses: list[str] | None = None) -> DataFrame:
+    """Revenue per calendar month and cleaned status.
+
+    With ``statuses``, only those statuses are reported, and every month that has
+    orders gets a row for each of them, zero-filled.
+    """
+    month = F.trunc("order_date", "month").alias("month")
+    if statuses is None:
+        return stg_orders.groupBy(month, "status").agg(F.sum("total_amount").cast("decimal(38,2)").alias("revenue"))
+    sums = [
+        F.coalesce(F.sum(F.when(F.col("status") == s, F.col("total_amount"))), F.lit(0)).cast("decimal(38,2)").alias(s)
+        for s in statuses
+    ]
+    wide = stg_orders.groupBy(month).agg(*sums)
+    return wide.unpivot("month", statuses, "status", "revenue")
+
 
+# The four sales channels reported when the channel mix is fixed.
+CHANNELS = ["web", "mobile", "in-store", "phone"]
 
-def channel_mix(stg_orders: DataFrame) -> DataFrame:
-    """Orders per observed channel value."""
-    return stg_orders.groupBy("channel").agg(_count().alias("order_count"))
+
+def channel_mix(stg_orders: DataFrame, fixed: bool = False) -> DataFrame:
+    """Orders per observed channel value, or per each of the four channels (zero-filled)."""
+    if not fixed:
+        return stg_orders.groupBy("channel").agg(_count().alias("order_count"))
+    wide = stg_orders.agg(*[F.count_if(F.col("channel") == c).alias(c) for c in CHANNELS])
+    return wide.unpivot([], CHANNELS, "channel", "order_count")
 
 
 def orders_vs_customers(fact_daily_revenue: DataFrame) -> DataFrame:
@@ -277,8 +294,12 @@ def payment_health(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def layer_row_counts(history: DataFrame) -> DataFrame:
-    """Row counts by layer and table from the newest run of the run history."""
-    newest = history.agg(F.max(F.struct("run_timestamp", "run_id")).alias("m")).select(F.col("m.run_id").alias("_run"))
-    latest = history.join(F.broadcast(newest), history["run_id"] == newest["_run"], "left_semi")
-    return latest.select("layer", "table_name", "row_count", "run_timestamp").orderBy("layer", "table_name")
+def layer_row_counts(history: DataFrame, latest_only: bool = True) -> DataFrame:
+    """Row counts by layer and table from the newest run of the run history (or all runs)."""
+    rows = history
+    if latest_only:
+        newest = history.agg(F.max(F.struct("run_timestamp", "run_id")).alias("m")).select(
+            F.col("m.run_id").alias("_run")
+        )
+        rows = history.join(F.broadcast(newest), history["run_id"] == newest["_run"], "left_semi")
+    return rows.select("layer", "table_name", "row_count", "run_timestamp").orderBy("layer", "table_name", "run_timestamp")
