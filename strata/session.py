@@ -17,6 +17,8 @@ JOB_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
+    "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
 }
 
 # Settings fixed when the session starts. Python call-site capture for error messages
@@ -45,6 +47,19 @@ def apply_job_conf(spark: SparkSession) -> None:
         spark.conf.set(key, value)
 
 
+def size_shuffles(spark: SparkSession, input_bytes: int, per_partition: int = 256 * 1024 * 1024) -> int:
+    """Set the shuffle partition count for an input of ``input_bytes`` and return it.
+
+    Shuffles start with about one partition per ``per_partition`` bytes of input (at
+    least the default parallelism), so partitions fit in executor memory at any scale;
+    adaptive execution then coalesces the ones that turn out small.
+    """
+    floor = spark.sparkContext.defaultParallelism
+    n = max(floor, min(200_000, -(-input_bytes // per_partition)))
+    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    return n
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``)."""
     root = spark.conf.get("spark.checkpoint.dir", None)
