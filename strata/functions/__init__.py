@@ -8,6 +8,7 @@ from strata.functions.columns import (
     div_round,
     int_text,
     mean_of,
+    ntz_lit,
     zero_if_null,
 )
 from strata.functions.quantiles import order_statistics, value_counts
@@ -20,6 +21,7 @@ __all__ = [
     "div_round",
     "int_text",
     "mean_of",
+    "ntz_lit",
     "order_statistics",
     "value_counts",
     "zero_if_null",

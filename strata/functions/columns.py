@@ -63,3 +63,11 @@ def zero_if_null(c: str | Column, dtype: str | None = None) -> Column:
 def int_text(c: str | Column) -> Column:
     """An integer as plain decimal text."""
     return _col(c).cast("bigint").cast("string")
+
+
+def ntz_lit(ts) -> Column:
+    """A timestamp_ntz literal with the same wall-clock time as ``ts``, whatever the
+    session time zone (built from text, so no time-zone conversion applies)."""
+    if ts is None:
+        return F.lit(None).cast("timestamp_ntz")
+    return F.lit(ts.isoformat(sep=" ")).cast("timestamp_ntz")

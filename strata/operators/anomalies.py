@@ -14,7 +14,7 @@ from decimal import ROUND_HALF_EVEN, Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions import int_text, order_statistics
+from strata.functions import int_text, ntz_lit, order_statistics
 from strata.functions.copies import expand_counts
 
 FLAG_COLUMNS = ["table_name", "record_id", "anomaly_type", "details"]
@@ -124,7 +124,7 @@ def stamp_flags(flags: DataFrame, run_id: str, detected_at) -> DataFrame:
     numbered = expand_counts(counted, "_n", "_k")
     key = F.concat_ws("|", F.lit(run_id), *[F.coalesce(F.col(c), F.lit("")) for c in FLAG_COLUMNS], F.col("_k").cast("string"))
     return numbered.select(
-        F.sha2(key, 256).alias("anomaly_id"), *FLAG_COLUMNS, F.lit(detected_at).cast("timestamp_ntz").alias("detected_at")
+        F.sha2(key, 256).alias("anomaly_id"), *FLAG_COLUMNS, ntz_lit(detected_at).alias("detected_at")
     )
 
 

@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.functions import ntz_lit
 from strata.operators.checks import monitor_surplus, one_row, orphan_count
 
 # Metrics that count violating rows: 0 passes.
@@ -98,7 +99,7 @@ def measure(
     frames += [tables[k].agg(*aggs) for k, aggs in per_table.items()]
     if not values:
         return started.select(
-            F.lit(now).cast("timestamp_ntz").alias("measurement_time"),
+            ntz_lit(now).alias("measurement_time"),
             "table_schema",
             F.col("ref_entity_name").alias("table_name"),
             "metric_name",
@@ -126,7 +127,7 @@ def measure(
         F.col("ref_arguments").alias("argument_names"),
     )
     return bound.join(measured, keys).select(
-        F.lit(now).cast("timestamp_ntz").alias("measurement_time"), *keys, "value"
+        ntz_lit(now).alias("measurement_time"), *keys, "value"
     )
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.functions import ntz_lit
 from strata.functions.frames import union_all
 
 LOG_COLUMNS = ["profile_run_id", "table_name", "column_name", "metric", "metric_value", "profiled_at"]
@@ -48,7 +49,7 @@ def profile_table(df: DataFrame, table: str, run_id: str, profiled_at) -> DataFr
         "column_name",
         "metric",
         "metric_value",
-        F.lit(profiled_at).cast("timestamp_ntz").alias("profiled_at"),
+        ntz_lit(profiled_at).alias("profiled_at"),
     )
 
 

@@ -13,7 +13,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions import order_statistics
+from strata.functions import ntz_lit, order_statistics
 
 QUARTILES = (0.25, 0.5, 0.75)
 # (metric, dim_customers column) in output order.
@@ -99,7 +99,7 @@ def rfm_scores(dim_customers: DataFrame, scored_at, cuts: dict | None = None) ->
         f.alias("frequency_score"),
         m.alias("monetary_score"),
         rfm_segment(r + f + m).alias("rfm_segment"),
-        F.lit(scored_at).cast("timestamp_ntz").alias("scored_at"),
+        ntz_lit(scored_at).alias("scored_at"),
     )
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from strata.context import RunContext
+from strata.functions import ntz_lit
 from strata.functions.frames import union_all
 from strata.operators import anomalies, gates, gold, governance, profiling, scoring, silver
 from strata.sources.tables import Bronze
@@ -136,7 +137,7 @@ def run_summary_rows(spark: SparkSession, tables: dict[tuple[str, str], DataFram
         "layer",
         "table_name",
         "row_count",
-        F.lit(ctx.now).cast("timestamp_ntz").alias("run_timestamp"),
+        ntz_lit(ctx.now).alias("run_timestamp"),
     )
 
 
