@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.functions import ntz_lit
 from strata.functions.frames import side_by_side, union_all
 
 # Keys of the six Bronze feeds, in feed order.
@@ -124,6 +125,19 @@ def orphan_count(
     return orphan_rows(child, parent, child_col, parent_col, with_null).agg(F.count(F.lit(1)).alias(alias))
 
 
+def freshness(df: DataFrame, now, time_col: str | None = None) -> DataFrame:
+    """One row: whole seconds from a file-backed table's last change to ``now``.
+
+    The last change is the newest file modification time (Spark's ``_metadata``
+    column), or the greatest value of ``time_col`` when one is given.
+    """
+    last = F.col(time_col) if time_col else F.col("_metadata.file_modification_time").cast("timestamp_ntz")
+    return df.agg(F.max(last).alias("last_change")).select(
+        "last_change",
+        F.timestamp_diff("SECOND", F.col("last_change"), ntz_lit(now)).cast("bigint").alias("freshness_seconds"),
+    )
+
+
 def row_count(df: DataFrame, alias: str) -> DataFrame:
     """One row: the table's row count."""
     return df.agg(F.count(F.lit(1)).alias(alias))

@@ -48,13 +48,26 @@ def order_payment_rollup(stg_payments: DataFrame) -> DataFrame:
     )
 
 
-def order_shipment_rollup(stg_shipments: DataFrame) -> DataFrame:
-    """Per order: first ship, last delivery, greatest status and speed, mean days, delay."""
+# Speed classes from fastest to slowest, for the severity ordering of the slowest speed.
+SPEED_SEVERITY = ["SAME_DAY", "FAST", "STANDARD", "SLOW", "PENDING"]
+
+
+def order_shipment_rollup(stg_shipments: DataFrame, by_severity: bool = False) -> DataFrame:
+    """Per order: first ship, last delivery, greatest status and speed, mean days, delay.
+
+    The slowest speed is the greatest class name in code-point order (so STANDARD beats
+    SLOW); with ``by_severity`` it is the slowest class in SPEED_SEVERITY order instead.
+    """
+    if by_severity:
+        rank = F.array_position(F.array(*[F.lit(s) for s in SPEED_SEVERITY]), F.col("shipping_speed"))
+        slowest = F.max(F.when(rank > 0, F.struct(rank.alias("r"), F.col("shipping_speed").alias("s"))))["s"]
+    else:
+        slowest = F.max("shipping_speed")
     return stg_shipments.groupBy("order_id").agg(
         F.min("ship_date").alias("first_ship_date"),
         F.max("delivery_date").alias("last_delivery_date"),
         F.max("status").alias("shipment_status"),
         F.avg("delivery_days").cast("double").alias("avg_delivery_days"),
         F.coalesce(F.bool_or("is_delayed"), F.lit(False)).alias("has_delayed_shipment"),
-        F.max("shipping_speed").alias("slowest_shipping_speed"),
+        slowest.alias("slowest_shipping_speed"),
     )

@@ -74,3 +74,31 @@ def test_batch_load_of_landing_files(spark, scratch):
     assert out[2]["reason"] is None and out[2]["total_amount"] == Decimal("3.50")
     assert out[2]["file_path"] == "batch=1/orders_v2.csv"
     assert out[3]["reason"] == "TYPE"
+
+
+def test_slowest_speed_orderings(spark):
+    from datetime import datetime
+
+    from strata.operators import rollups
+
+    rows = [(1, 1, "ups", "t", datetime(2024, 1, 1), None, "x", None, False, False, s) for s in ("SLOW", "STANDARD", "FAST")]
+    df = spark.createDataFrame(
+        rows,
+        "shipment_id bigint, order_id bigint, carrier string, tracking_number string, ship_date timestamp_ntz, "
+        "delivery_date timestamp_ntz, status string, delivery_days int, is_delayed boolean, is_delivered boolean, "
+        "shipping_speed string",
+    )
+    assert rollups.order_shipment_rollup(df).first()["slowest_shipping_speed"] == "STANDARD"
+    assert rollups.order_shipment_rollup(df, by_severity=True).first()["slowest_shipping_speed"] == "SLOW"
+
+
+def test_table_freshness_from_files(spark, scratch):
+    from datetime import datetime
+
+    from strata.operators import checks
+
+    spark.range(3).write.parquet(f"{scratch}/t")
+    row = checks.freshness(spark.read.parquet(f"{scratch}/t"), datetime(2100, 1, 1)).first()
+    assert row["last_change"] is not None and row["freshness_seconds"] > 0
+    stamped = spark.createDataFrame([(datetime(2024, 1, 1, 0, 0, 0),)], "t timestamp_ntz")
+    assert checks.freshness(stamped, datetime(2024, 1, 1, 0, 1, 30), "t").first()["freshness_seconds"] == 90
