@@ -305,10 +305,14 @@ def profile_bronze(spark: SparkSession, sf_dir: str) -> DataFrame:
     return refresh.profile_bronze(_warehouse(spark, sf_dir), _bronze(spark, sf_dir), CTX)
 
 
+def _profile_log(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The profile log rows one run of ``profile_bronze`` appends (computed, not written)."""
+    tables = {name.upper(): df for name, df in _bronze(spark, sf_dir).tables().items()}
+    return profiling.profile_tables(tables, CTX.run_id, CTX.now)
+
+
 def latest_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
-    wh = _warehouse(spark, sf_dir)
-    refresh.profile_bronze(wh, _bronze(spark, sf_dir), CTX)
-    return profiling.latest_profile(wh.read_log(refresh.PROFILE_LOG))
+    return profiling.latest_profile(_profile_log(spark, sf_dir))
 
 
 def profile_wide(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -336,16 +340,21 @@ def anomaly_flags(spark: SparkSession, sf_dir: str) -> DataFrame:
     return refresh.flag_anomalies(_warehouse(spark, sf_dir), _silver(spark, sf_dir), CTX)
 
 
+def _anomaly_log(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The anomaly log rows one run of ``anomaly_flags`` appends (computed, not written)."""
+    return anomalies.stamp_flags(anomalies.anomaly_rows(_silver(spark, sf_dir), CTX.as_of), CTX.run_id, CTX.now)
+
+
 def anomaly_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return anomalies.anomaly_summary(anomaly_flags(spark, sf_dir))
+    return anomalies.anomaly_summary(_anomaly_log(spark, sf_dir))
 
 
 def anomaly_timeline(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return anomalies.anomaly_timeline(anomaly_flags(spark, sf_dir))
+    return anomalies.anomaly_timeline(_anomaly_log(spark, sf_dir))
 
 
 def anomaly_details(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return anomalies.anomaly_details(anomaly_flags(spark, sf_dir), anomalies.ANOMALY_TYPES, 500)
+    return anomalies.anomaly_details(_anomaly_log(spark, sf_dir), anomalies.ANOMALY_TYPES, 500)
 
 
 def rfm_quartile_cuts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -357,21 +366,23 @@ def rfm_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def rfm_segments(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return scoring.rfm_segments(rfm_scores(spark, sf_dir))
+    return scoring.rfm_segments(scoring.rfm_scores(dim_customers(spark, sf_dir), CTX.now))
 
 
-def run_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+def _layer_tables(spark: SparkSession, sf_dir: str):
     b = _bronze(spark, sf_dir)
     s = silver.build_silver(b, CTX.as_of)
     g = gold.build_gold(s, CTX.as_of)
-    rfm = scoring.rfm_scores(g["dim_customers"], CTX.now)
-    return refresh.record_run_summary(_warehouse(spark, sf_dir), refresh.layer_tables(b, s, g, rfm), CTX)
+    rfm = scoring.buyers(g["dim_customers"])
+    return refresh.layer_tables(b, s, g, rfm)
+
+
+def run_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return refresh.record_run_summary(_warehouse(spark, sf_dir), _layer_tables(spark, sf_dir), CTX)
 
 
 def layer_row_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    wh = _warehouse(spark, sf_dir)
-    run_summary(spark, sf_dir)
-    return reports.layer_row_counts(wh.read_log(refresh.RUN_SUMMARY_LOG))
+    return reports.layer_row_counts(refresh.run_summary_rows(spark, _layer_tables(spark, sf_dir), CTX))
 
 
 # Business reports ----------------------------------------------------------------------------------
@@ -547,7 +558,7 @@ def governance_kpis(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("bindings"),
         F.count_if(F.col("schedule_status") == "STARTED").alias("started_bindings"),
     )
-    flags = anomaly_flags(spark, sf_dir).agg(F.count(F.lit(1)).alias("anomalies"))
+    flags = _anomaly_log(spark, sf_dir).agg(F.count(F.lit(1)).alias("anomalies"))
     return checks.one_row([tagged, total, pii, b, flags]).select(
         *[F.col(c).cast("bigint").alias(c) for c in
           ["tagged_tables", "total_tables", "pii_columns", "bindings", "started_bindings", "anomalies"]]
