@@ -285,6 +285,16 @@ def quarantine_landing_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     return wh.read_log("quarantine", CTX.run_id)
 
 
+def quarantine_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per feed: data lines, strict-load rejects by reason, reject rate and files hit."""
+    return landing.quarantine_summary(_table(spark, sf_dir, "landing_lines"))
+
+
+def landing_lag(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per dated feed: late rows (business date over 30 days before arrival) and lag."""
+    return landing.landing_lag(_table(spark, sf_dir, "landing_lines"), 30)
+
+
 def feed_freshness(spark: SparkSession, sf_dir: str) -> DataFrame:
     return landing.feed_freshness(_table(spark, sf_dir, "landing_lines"), CTX.now)
 
