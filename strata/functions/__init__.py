@@ -11,7 +11,7 @@ from strata.functions.columns import (
     ntz_lit,
     zero_if_null,
 )
-from strata.functions.quantiles import order_statistics, value_counts
+from strata.functions.quantiles import multi_order_statistics, order_statistics, value_counts
 
 __all__ = [
     "clean",
@@ -21,6 +21,7 @@ __all__ = [
     "div_round",
     "int_text",
     "mean_of",
+    "multi_order_statistics",
     "ntz_lit",
     "order_statistics",
     "value_counts",

@@ -86,3 +86,50 @@ def order_statistics(df: DataFrame, col: str, positions) -> tuple[int, dict[int,
         return n, {p: found.get(p) for p in positions}
     finally:
         vc.unpersist()
+
+
+def multi_order_statistics(
+    df: DataFrame, columns: dict[str, str], positions, value_type: str = "decimal(38,2)"
+) -> dict[str, tuple[int, dict[int, object]]]:
+    """``order_statistics`` for several columns in one pass over ``df``.
+
+    Values are stacked as (metric, v) in ``value_type`` (which must hold every column
+    exactly), counted per distinct value once, and the positions of every metric whose
+    distinct values are few enough are found by one running sum partitioned by metric.
+    Other metrics fall back to the narrowing search. ``positions`` maps n to a list.
+    """
+    pairs = [F.struct(F.lit(m).alias("m"), F.col(c).cast(value_type).alias("v")) for m, c in columns.items()]
+    long = df.select(F.explode(F.array(*pairs)).alias("p")).select("p.m", "p.v").where(F.col("v").isNotNull())
+    vc = long.groupBy("m", "v").agg(F.count(F.lit(1)).alias("c")).cache()
+    try:
+        stats = {r["m"]: (int(r["n"]), int(r["nd"])) for r in vc.groupBy("m").agg(
+            F.sum("c").alias("n"), F.count(F.lit(1)).alias("nd")
+        ).collect()}
+        out: dict[str, tuple[int, dict[int, object]]] = {}
+        direct: dict[str, list[int]] = {}
+        for m in columns:
+            n, nd = stats.get(m, (0, 0))
+            wanted = sorted({p for p in positions(n) if 0 <= p < n})
+            out[m] = (n, {p: None for p in positions(n)})
+            if not wanted:
+                continue
+            if nd <= DIRECT_LIMIT:
+                direct[m] = wanted
+            else:
+                single = vc.where(F.col("m") == m).select("v", "c")
+                out[m][1].update({p: _locate(single, p) for p in wanted})
+        if direct:
+            w = Window.partitionBy("m").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+            cum = vc.where(F.col("m").isin(list(direct))).withColumn("cum", F.sum("c").over(w))
+            aggs = [
+                F.min(F.when((F.col("m") == m) & (F.col("cum") > p), F.col("v"))).alias(f"{i}_{j}")
+                for i, (m, ps) in enumerate(direct.items())
+                for j, p in enumerate(ps)
+            ]
+            row = cum.agg(*aggs).first()
+            for i, (m, ps) in enumerate(direct.items()):
+                for j, p in enumerate(ps):
+                    out[m][1][p] = row[f"{i}_{j}"]
+        return out
+    finally:
+        vc.unpersist()

@@ -9,11 +9,10 @@ plain projection over the customers.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions import ntz_lit, order_statistics
+from strata.functions import multi_order_statistics, ntz_lit, order_statistics
 
 QUARTILES = (0.25, 0.5, 0.75)
 # (metric, dim_customers column) in output order.
@@ -40,17 +39,30 @@ def quartile_cuts(df: DataFrame, col: str) -> tuple[int, list]:
     return n, [vals[int(n * p)] for p in QUARTILES]
 
 
+def _typed_cut(value, col: str):
+    """A cut found on the stacked decimal values, back in the column's own kind."""
+    if value is None or col == "lifetime_spend":
+        return value
+    return int(value)
+
+
 def rfm_cuts(dim_customers: DataFrame) -> dict[str, tuple[int, list]]:
     """Cuts of recency, frequency and monetary value over buying customers.
 
-    The narrow buyer projection is persisted (memory, spilling to disk) while the
-    three searches run, so the customer dimension is computed once.
+    The three metrics are stacked and counted per distinct value in one aggregation,
+    and all nine positions are found in one pass, so the customer dimension is read
+    once. Recency NULLs are left out of its list.
     """
-    b = buyers(dim_customers).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return {m: quartile_cuts(b, col) for m, col in RFM_METRICS}
-    finally:
-        b.unpersist()
+
+    def positions(n: int) -> list[int]:
+        return [int(n * p) for p in QUARTILES]
+
+    found = multi_order_statistics(buyers(dim_customers), dict(RFM_METRICS), positions)
+    out = {}
+    for m, col in RFM_METRICS:
+        n, vals = found[m]
+        out[m] = (n, [None] * 3) if n == 0 else (n, [_typed_cut(vals[int(n * p)], col) for p in QUARTILES])
+    return out
 
 
 def rfm_quartile_cuts(dim_customers: DataFrame, cuts: dict | None = None) -> DataFrame:

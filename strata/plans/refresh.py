@@ -108,7 +108,7 @@ def score_customers(wh: Warehouse, dim_customers: DataFrame, ctx: RunContext) ->
     """
     narrow = scoring.buyers(dim_customers).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        cuts = {m: scoring.quartile_cuts(narrow, col) for m, col in scoring.RFM_METRICS}
+        cuts = scoring.rfm_cuts(narrow)
         wh.write_snapshot(scoring.rfm_scores(narrow, ctx.now, cuts), RFM_SNAPSHOT, _version(ctx))
     finally:
         narrow.unpersist()

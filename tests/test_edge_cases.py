@@ -302,3 +302,26 @@ def test_model_test_kinds_against_brute_force(spark):
     ]
     got = {r["test"]: r["failures"] for r in model_contract_tests({"c": child, "p": parent}, tests).collect()}
     assert got == {"unique": 1, "not_null": 1, "accepted_values": 1, "relationships": 1}
+
+
+def test_multi_order_statistics_matches_single(spark, monkeypatch):
+    import random
+
+    from strata.functions import quantiles
+
+    rnd = random.Random(3)
+    rows = [(rnd.randint(0, 40), rnd.choice([None, rnd.randint(-5, 5)]), Decimal(rnd.randint(0, 999)) / 100) for _ in range(300)]
+    df = spark.createDataFrame(rows, "a bigint, b bigint, c decimal(10,2)")
+
+    def positions(n):
+        return [0, n // 4, n // 2, n - 1]
+
+    for limit in (1_000_000, 5):
+        monkeypatch.setattr(quantiles, "DIRECT_LIMIT", limit)
+        multi = quantiles.multi_order_statistics(df, {"a": "a", "b": "b", "c": "c"}, positions)
+        for col in "abc":
+            n, single = quantiles.order_statistics(df, col, positions)
+            assert multi[col][0] == n
+            assert {p: (None if v is None else Decimal(v)) for p, v in multi[col][1].items()} == {
+                p: (None if v is None else Decimal(v)) for p, v in single.items()
+            }
