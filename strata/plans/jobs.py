@@ -553,7 +553,23 @@ def table_inventory(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def layer_consistency(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return inventory.layer_consistency(table_inventory(spark, sf_dir))
+    """Bronze, Silver and Gold counts of the three entities (the inventory's row counts,
+    computed from the models without writing them)."""
+    t = _layer_tables(spark, sf_dir)
+    counts = checks.one_row(
+        [
+            t[(layer, name)].agg(F.count(F.lit(1)).alias(f"{layer}_{name}"))
+            for _, *names in inventory.LAYER_ENTITIES
+            for layer, name in zip(("BRONZE", "SILVER", "GOLD"), names)
+        ]
+    )
+    rows = [
+        (layer, name, F.col(f"{layer}_{name}"))
+        for _, *names in inventory.LAYER_ENTITIES
+        for layer, name in zip(("BRONZE", "SILVER", "GOLD"), names)
+    ]
+    inv = checks.check_rows(counts, rows, ["table_schema", "table_name", "row_count"])
+    return inventory.layer_consistency(inv)
 
 
 def governance_kpis(spark: SparkSession, sf_dir: str) -> DataFrame:
