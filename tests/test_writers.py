@@ -120,3 +120,29 @@ def test_table_properties_carry_table_tags(spark, scratch):
     wh.set_table_properties("silver", "stg_orders", {"tag.PIPELINE_LAYER": "SILVER"})
     wh.set_table_properties("silver", "stg_orders", {"tag.PIPELINE_LAYER": "SILVER"})
     assert wh.table_properties("silver", "stg_orders").get("tag.PIPELINE_LAYER") == "SILVER"
+
+
+def test_watch_and_refresh_runs_only_on_new_data(spark, scratch):
+    from strata.streaming.pipeline_trigger import watch_and_refresh
+
+    b = clean_bronze(spark)
+    folders = {}
+    for e, df in b.tables().items():
+        df.coalesce(1).write.parquet(f"{scratch}/bronze/{e}")
+        folders[e] = (f"{scratch}/bronze/{e}", "*.parquet")
+    wh_root, cp = f"{scratch}/wh", f"{scratch}/cp"
+
+    def runs():
+        log = Warehouse(spark, wh_root).read_log(refresh.GATE_LOG)
+        return 0 if log is None else log.select("run_id").distinct().count()
+
+    watch_and_refresh(spark, folders, wh_root, cp, processing_time=None).awaitTermination()
+    assert runs() == 1
+    assert Warehouse(spark, wh_root).read("gold", "fact_sales").count() == 2
+    watch_and_refresh(spark, folders, wh_root, cp, processing_time=None).awaitTermination()
+    assert runs() == 1
+    more = spark.createDataFrame([(12, 1, date(2024, 12, 5), "COMPLETED", "web", Decimal("10.00"))], ddl("orders"))
+    more.coalesce(1).write.mode("append").parquet(folders["orders"][0])
+    watch_and_refresh(spark, folders, wh_root, cp, processing_time=None).awaitTermination()
+    assert runs() == 2
+    assert Warehouse(spark, wh_root).read("gold", "fact_sales").count() == 3
