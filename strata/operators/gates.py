@@ -140,28 +140,102 @@ def gate_gold(silver: dict[str, DataFrame], gold: dict[str, DataFrame]) -> DataF
     return check_rows(one_row(frames), _rows(3, checks), CHECK_FIELDS)
 
 
-def gate_verdicts(checks: DataFrame) -> DataFrame:
+def gate_verdicts(
+    checks: DataFrame, pass_messages: dict[int, str] = PASS_MESSAGES, with_count: bool = True
+) -> DataFrame:
     """One verdict per gate: passed flag, failure count and message.
 
-    A failing message lists one note per failed check, in check order.
+    A failing message lists one note per failed check, in check order, after
+    'GATE n FAILED (k checks): ' (or 'GATE n FAILED: ' when ``with_count`` is off).
     """
     note = F.concat(F.col("check_name"), F.lit("="), F.col("value").cast("string"))
     failed = F.array_sort(F.collect_list(F.when(~F.col("passed"), F.struct(F.col("check_no"), note.alias("note")))))
     g = checks.groupBy("gate").agg(
         F.count_if(~F.col("passed")).cast("int").alias("failures"), failed.alias("notes")
     )
-    pass_msg = F.element_at(F.create_map(*[x for k, v in PASS_MESSAGES.items() for x in (F.lit(k), F.lit(v))]), F.col("gate"))
-    fail_msg = F.concat(
-        F.lit("GATE "),
-        F.col("gate").cast("string"),
-        F.lit(" FAILED ("),
-        F.col("failures").cast("string"),
-        F.lit(" checks): "),
-        F.array_join(F.transform("notes", lambda s: s["note"]), "; "),
-    )
+    pass_msg = F.element_at(F.create_map(*[x for k, v in pass_messages.items() for x in (F.lit(k), F.lit(v))]), F.col("gate"))
+    head = [F.lit("GATE "), F.col("gate").cast("string")]
+    if with_count:
+        head += [F.lit(" FAILED ("), F.col("failures").cast("string"), F.lit(" checks): ")]
+    else:
+        head += [F.lit(" FAILED: ")]
+    fail_msg = F.concat(*head, F.array_join(F.transform("notes", lambda s: s["note"]), "; "))
     return g.select(
         F.col("gate").cast("int").alias("gate"),
         (F.col("failures") == 0).alias("passed"),
         "failures",
         F.when(F.col("failures") == 0, pass_msg).otherwise(fail_msg).alias("verdict"),
     )
+
+
+# The declarative deployment's lighter gate profile: its checks and verdict wording.
+DECLARATIVE_PASS_MESSAGES = {
+    1: "GATE 1 PASSED: All Bronze tables valid",
+    2: "GATE 2 PASSED: Silver data integrity verified",
+    3: "GATE 3 PASSED: Gold data certified",
+}
+
+
+def declarative_gate_bronze(bronze: dict[str, DataFrame]) -> DataFrame:
+    """Gate 1, declarative profile: six emptiness checks, NULL and surplus customer and
+    order keys (surplus = rows minus distinct non-NULL keys)."""
+    frames = [row_count(df, f"n_{t}") for t, df in bronze.items()] + [
+        bronze["customers"].agg(
+            F.count_if(F.col("customer_id").isNull()).alias("null_c"),
+            (F.count(F.lit(1)) - F.countDistinct("customer_id")).alias("dup_c"),
+        ),
+        bronze["orders"].agg(
+            F.count_if(F.col("order_id").isNull()).alias("null_o"),
+            (F.count(F.lit(1)) - F.countDistinct("order_id")).alias("dup_o"),
+        ),
+    ]
+    checks = [(f"{t}_empty", (F.col(f"n_{t}") == 0).cast("bigint")) for t in bronze] + [
+        ("customers_null_keys", F.col("null_c")),
+        ("orders_null_keys", F.col("null_o")),
+        ("customers_duplicate_keys", F.col("dup_c")),
+        ("orders_duplicate_keys", F.col("dup_o")),
+    ]
+    return check_rows(one_row(frames), _rows(1, checks), CHECK_FIELDS)
+
+
+def declarative_gate_silver(silver: dict[str, DataFrame]) -> DataFrame:
+    """Gate 2, declarative profile: three reference checks (NULL keys match nothing) and
+    negative totals."""
+    o, i = silver["stg_orders"], silver["stg_order_items"]
+    frames = [
+        orphan_count(o, silver["stg_customers"], "customer_id", "customer_id", "o_c", with_null=True),
+        orphan_count(i, o, "order_id", "order_id", "i_o", with_null=True),
+        orphan_count(i, silver["stg_products"], "product_id", "product_id", "i_p", with_null=True),
+        o.agg(F.count_if(F.col("total_amount") < 0).alias("neg")),
+    ]
+    checks = [
+        ("orders_invalid_customer", F.col("o_c")),
+        ("order_items_invalid_order", F.col("i_o")),
+        ("order_items_invalid_product", F.col("i_p")),
+        ("orders_negative_amounts", F.col("neg")),
+    ]
+    return check_rows(one_row(frames), _rows(2, checks), CHECK_FIELDS)
+
+
+def declarative_gate_gold(gold: dict[str, DataFrame]) -> DataFrame:
+    """Gate 3, declarative profile: three core tables non-empty, no NULL customer keys."""
+    frames = [
+        gold["dim_customers"].agg(
+            F.count(F.lit(1)).alias("n_c"), F.count_if(F.col("customer_id").isNull()).alias("null_c")
+        ),
+        row_count(gold["dim_products"], "n_p"),
+        row_count(gold["fact_sales"], "n_s"),
+    ]
+    checks = [
+        ("dim_customers_empty", (F.col("n_c") == 0).cast("bigint")),
+        ("dim_products_empty", (F.col("n_p") == 0).cast("bigint")),
+        ("fact_sales_empty", (F.col("n_s") == 0).cast("bigint")),
+        ("dim_customers_null_keys", F.col("null_c")),
+    ]
+    return check_rows(one_row(frames), _rows(3, checks), CHECK_FIELDS)
+
+
+def declarative_gate_verdicts(checks: DataFrame) -> DataFrame:
+    """Verdicts in the declarative wording: 'GATE n FAILED: ' and the failed checks,
+    without a failure count."""
+    return gate_verdicts(checks, DECLARATIVE_PASS_MESSAGES, with_count=False)

@@ -29,6 +29,7 @@ from strata.operators import (
     silver,
 )
 from strata.plans import inventory, refresh
+from strata.functions.frames import union_all as union_all_frames
 from strata.session import workspace_for
 from strata.sources import landing
 from strata.sources.tables import load_bronze, read_table
@@ -220,6 +221,21 @@ def gate_gold(spark: SparkSession, sf_dir: str) -> DataFrame:
     return gates.gate_gold(s, gold.build_gold(s, CTX.as_of))
 
 
+def declarative_gate_checks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The three gates in the declarative profile (10, 4 and 4 checks)."""
+    b = _bronze(spark, sf_dir)
+    s = silver.build_silver(b, CTX.as_of)
+    g = gold.build_gold(s, CTX.as_of)
+    return union_all_frames(
+        [gates.declarative_gate_bronze(b.tables()), gates.declarative_gate_silver(s), gates.declarative_gate_gold(g)]
+    )
+
+
+def declarative_gate_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One verdict per gate of the declarative profile, in its wording."""
+    return gates.declarative_gate_verdicts(declarative_gate_checks(spark, sf_dir))
+
+
 def gate_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     all_checks = gate_bronze(spark, sf_dir).unionByName(gate_silver(spark, sf_dir)).unionByName(gate_gold(spark, sf_dir))
     return gates.gate_verdicts(all_checks)
