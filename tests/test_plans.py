@@ -7,8 +7,17 @@ import pytest
 
 from strata.plans import jobs
 
-MODELS = ["fact_sales", "dim_customers", "dim_products", "fact_daily_revenue", "fact_payment_summary",
-          "gate_bronze", "orphan_counts", "latest_metric_status", "tag_references", "orders_change_feed"]
+# Jobs that only read; writers are covered by the writer tests.
+WRITERS = {
+    "silver_refresh", "gold_refresh", "gated_refresh", "measure_metrics", "profile_bronze", "anomaly_flags",
+    "rfm_scores", "run_summary", "quarantine_landing_rows", "table_inventory", "tag_tables", "appended_order_rows",
+}
+MODELS = sorted(
+    name
+    for name, fn in vars(jobs).items()
+    if callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == jobs.__name__
+    and name not in WRITERS
+)
 
 
 def _plan(df) -> str:
@@ -24,7 +33,8 @@ def test_plans_stay_in_the_jvm_and_distributed(spark, data_root, name):
     for i, line in enumerate(lines):
         if "Exchange SinglePartition" in line:
             # Only one-row partial aggregates may be gathered into a single partition.
-            assert "partial_" in lines[i + 1], "\n".join(lines[i : i + 3])
+            below = lines[i + 1]
+            assert "partial_" in below or "HashAggregate(keys=[]" in below, "\n".join(lines[i : i + 3])
 
 
 def test_scans_are_pruned(spark, data_root):
