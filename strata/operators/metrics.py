@@ -105,7 +105,7 @@ def measure(
             "metric_name",
             F.col("ref_arguments").alias("argument_names"),
             F.lit(None).cast("bigint").alias("value"),
-        ).limit(0)
+        ).where(F.lit(False))
     wide = one_row(frames)
     structs = [
         F.struct(
