@@ -50,3 +50,13 @@ def test_measure_matches_one_binding_at_a_time(spark, data_root):
         else:
             want = fresh.get(r["ref_entity_name"].lower()) if r["table_schema"] == "BRONZE" else None
         assert got[key] == want, key
+
+
+def test_no_started_bindings_measures_nothing(spark, data_root):
+    folder = f"{data_root}/odd"
+    b = load_bronze(spark, folder)
+    tables = {f"bronze_{e}": df for e, df in b.tables().items()}
+    suspended = read_table(spark, folder, "metric_bindings").withColumn("schedule_status", F.lit("SUSPENDED"))
+    out = metrics.measure(tables, suspended, CTX.now)
+    assert out.count() == 0
+    assert out.columns == metrics.HISTORY_COLUMNS
