@@ -14,9 +14,7 @@ JOB_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
-    "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
     "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
 }
@@ -26,6 +24,7 @@ JOB_CONF = {
 # plans, so it is off.
 SESSION_CONF = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
 }
 
 
@@ -42,7 +41,8 @@ def build_session(master: str | None = None, app_name: str = "strata", **conf: s
 
 
 def apply_job_conf(spark: SparkSession) -> None:
-    """Apply the runtime-settable job settings to an existing session."""
+    """Apply the runtime-settable job settings (adaptive execution and partition sizes)
+    to an existing session; its time zone and other settings are left alone."""
     for key, value in JOB_CONF.items():
         spark.conf.set(key, value)
 

@@ -174,10 +174,10 @@ class Warehouse:
 
     def append_log(self, df: DataFrame, name: str, run_id: str) -> None:
         """Replace this run's rows of log ``name`` (other runs' rows stay)."""
-        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         (
             df.withColumn(RUN_COLUMN, F.lit(_safe(run_id)))
             .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
             .partitionBy(RUN_COLUMN)
             .parquet(self.log_path(name))
         )
