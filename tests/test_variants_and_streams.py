@@ -102,3 +102,12 @@ def test_table_freshness_from_files(spark, scratch):
     assert row["last_change"] is not None and row["freshness_seconds"] > 0
     stamped = spark.createDataFrame([(datetime(2024, 1, 1, 0, 0, 0),)], "t timestamp_ntz")
     assert checks.freshness(stamped, datetime(2024, 1, 1, 0, 1, 30), "t").first()["freshness_seconds"] == 90
+
+
+def test_command_line_runs_a_job(spark, data_root, scratch):
+    from strata.__main__ import job_names, main
+
+    assert "fact_sales" in job_names() and "gated_refresh" in job_names()
+    assert main(["kpi_totals", f"{data_root}/sf0.001", f"{scratch}/kpi"]) == 0
+    assert spark.read.parquet(f"{scratch}/kpi").count() == 1
+    assert main(["no_such_job", f"{data_root}/sf0.001"]) == 2
