@@ -146,3 +146,16 @@ def test_watch_and_refresh_runs_only_on_new_data(spark, scratch):
     watch_and_refresh(spark, folders, wh_root, cp, processing_time=None).awaitTermination()
     assert runs() == 2
     assert Warehouse(spark, wh_root).read("gold", "fact_sales").count() == 3
+
+
+def test_failed_gate_two_publishes_silver_but_not_gold(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    b = clean_bronze(spark)
+    orphan = spark.createDataFrame([(12, 99, date(2024, 12, 5), "COMPLETED", "web", Decimal("10.00"))], ddl("orders"))
+    dirty = Bronze(**{**b.tables(), "orders": b.orders.unionByName(orphan)})
+    steps = {r["step_name"]: r["status"] for r in refresh.gated_refresh(wh, dirty, CTX).collect()}
+    assert steps["gate_1"] == "PASSED" and steps["silver"] == "DONE" and steps["anomalies"] == "DONE"
+    assert steps["gate_2"] == "FAILED"
+    assert all(steps[s] == "SKIPPED" for s in ("gold", "enrich", "gate_3"))
+    assert wh.read("silver", "stg_orders").count() == 3
+    assert wh.read("gold", "fact_sales") is None
