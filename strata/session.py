@@ -36,15 +36,17 @@ def build_session(master: str | None = None, app_name: str = "strata", **conf: s
     for key, value in {**SESSION_CONF, **JOB_CONF, **conf}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
-    apply_job_conf(spark)
+    apply_job_conf(spark, keep=set(conf))
     return spark
 
 
-def apply_job_conf(spark: SparkSession) -> None:
+def apply_job_conf(spark: SparkSession, keep: set[str] | None = None) -> None:
     """Apply the runtime-settable job settings (adaptive execution and partition sizes)
-    to an existing session; its time zone and other settings are left alone."""
+    to an existing session, except the keys in ``keep``; its time zone and other
+    settings are left alone."""
     for key, value in JOB_CONF.items():
-        spark.conf.set(key, value)
+        if key not in (keep or set()):
+            spark.conf.set(key, value)
 
 
 def size_shuffles(spark: SparkSession, input_bytes: int, per_partition: int = 256 * 1024 * 1024) -> int:

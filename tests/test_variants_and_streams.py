@@ -111,3 +111,33 @@ def test_command_line_runs_a_job(spark, data_root, scratch):
     assert main(["kpi_totals", f"{data_root}/sf0.001", f"{scratch}/kpi"]) == 0
     assert spark.read.parquet(f"{scratch}/kpi").count() == 1
     assert main(["no_such_job", f"{data_root}/sf0.001"]) == 2
+
+
+def test_line_numbers_exact_when_files_split_into_blocks(spark, scratch):
+    import os
+
+    # Made-up landing files, large enough to split into many small blocks.
+    expected = {}
+    for k in range(3):
+        lines = ["ORDER_ID,CUSTOMER_ID,ORDER_DATE,STATUS,SALES_CHANNEL,TOTAL_AMOUNT"]
+        lines += [f"{k * 1000 + i},{i},2024-01-01,NEW,web,{i}.00" + ("\r" if i % 7 == 0 else "") for i in range(400)]
+        lines += ["", ""]
+        path = os.path.join(scratch, "landing", f"b{k}", f"orders_v{k}.csv")
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", newline="") as fh:
+            fh.write("".join(line + "\n" for line in lines))
+        for n, text in enumerate(lines, start=1):
+            expected[(f"b{k}/orders_v{k}.csv", n)] = text
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        got_df = ingest.landing_lines_batch(spark, f"{scratch}/landing")
+        got = {(r["file_path"], r["line_number"]): r["line_text"] for r in got_df.collect()}
+        blocks = (
+            spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(f"{scratch}/landing")
+            .select("_metadata.file_block_start").distinct().count()
+        )
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert blocks > 3
+    assert got == expected
