@@ -49,6 +49,11 @@ LABELLED_BLOCKS = """
 90 0.1 75 0.0 12 0.1 0 1 1
 40 0.3 60 0.0 80 0.0 0 1 1
 15 0.4 30 0.0 20 0.1 0 1 1
+4 0.0 2 1.0 3 0.0 0 1 1
+1 0.0 1 1.0 2 0.0 0 1 1
+3 0.0 2 1.0 8 0.0 0 1 1
+6 0.2 3 1.0 20 0.3 0 1 1
+2 0.0 5 0.6 0 0.0 0 1 1
 4 1.0 60 0.0 5 1.0 0 1 0
 6 0.9 5 1.0 4 1.0 0 1 0
 7 1.0 80 0.0 0 0.0 0 1 0
