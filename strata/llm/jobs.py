@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import language_id, neighbours, ngram_join, packing, quality_rules, token_files, url_rules, web_archives
+from strata.llm import language_id, neighbours, ngram_join, packing, quality_rules, sentence_pieces, token_files, url_rules, web_archives
 from strata.llm.html_text import extract_main_text
 
 #: Hosts and paths with a decision of their own; the longest that fits a URL holds.
@@ -52,6 +52,13 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     return extract_main_text(_read(spark, folder, "pages"))
 
 
+def sentence_piece_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document with a public SentencePiece vocabulary, decode the ids, and compare."""
+    documents = _read(spark, folder, "documents")
+    pieces = sentence_pieces.piece_table(spark, tokenizer_file("piece_bpe_32k.model"))
+    return sentence_pieces.round_trip(documents, pieces)
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's URL may be fetched, and by which rule."""
     return url_rules.judge_urls(_read(spark, folder, "pages"), HOST_RULES)

@@ -67,7 +67,7 @@ def _set_table(docs: DataFrame, size: int, share: float) -> DataFrame:
     limit = np.uint64(min(int(share * 2.0**64), 2**64 - 1))
 
     def build(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(i, 1000) for b in batches for i in range(0, b.num_rows, 1000)):
             sizes, keys, kept = [], [], []
             for tokens in shingle_sets(batch.column(1), size):
                 sizes.append(len(tokens))
