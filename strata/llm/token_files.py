@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from strata.llm.bpe import batch_encoder
 from strata.llm.scratch import materialize, new_folder
 
-SEGMENT_IDS = 1 << 21
+SEGMENT_IDS = 1 << 22
 LANES = 64
 BLOCK_IDS = 1 << 16
 _BITS = 20
