@@ -173,14 +173,9 @@ class Warehouse:
         return f"{self.root}/logs/{name}"
 
     def append_log(self, df: DataFrame, name: str, run_id: str) -> None:
-        """Replace this run's rows of log ``name`` (other runs' rows stay)."""
-        (
-            df.withColumn(RUN_COLUMN, F.lit(_safe(run_id)))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(RUN_COLUMN)
-            .parquet(self.log_path(name))
-        )
+        """Replace this run's rows of log ``name`` (other runs' rows stay). A run without rows
+        leaves an empty part, so the log exists and an earlier try's rows are gone."""
+        df.write.mode("overwrite").parquet(f"{self.log_path(name)}/{RUN_COLUMN}={_safe(run_id)}")
 
     def read_log(self, name: str, run_id: str | None = None) -> DataFrame | None:
         """All rows of a log, or one run's rows; None if the log does not exist."""

@@ -9,6 +9,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark import SparkConf
 
 from strata.session import build_session
 
@@ -26,11 +27,10 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "8g",
     }
+    if not SparkConf().get("spark.checkpoint.dir", None):
+        conf["spark.checkpoint.dir"] = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     session = build_session("local[8]", "strata-tests", **conf)
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
-        session.conf.set("spark.checkpoint.dir", session.sparkContext.getCheckpointDir())
     yield session
     session.stop()
 
