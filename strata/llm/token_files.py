@@ -94,6 +94,8 @@ def _decode_blocks(
         state = np.where(read, (state << _WORD) | flat[np.where(read, place, 0)], state)
         at = at + read.sum(axis=1)
         left = left - lanes
+    if (state != _LOW).any():  # every lane must end where its encoding began
+        raise ValueError("a block's states or words are damaged")
     return [x.reshape(-1)[:n] for x, n in zip(out, counts.tolist(), strict=True)]
 
 
