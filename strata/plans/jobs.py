@@ -21,6 +21,7 @@ from strata.operators import (
     model_tests,
     gold,
     governance,
+    history,
     metrics,
     profiling,
     reports,
@@ -607,6 +608,16 @@ def governance_kpis(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def layer_row_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Row counts per layer and table for every recorded run, with the growth since the run before."""
+    return history.row_history(spark.read.parquet(f"{sf_dir}/run_history.parquet"))
+
+
+def null_hotspots_all_runs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The columns with the highest NULL percentage in any recorded profiling run."""
+    return history.null_hotspots(spark.read.parquet(f"{sf_dir}/profile_history.parquet"))
+
+
 # Streams ------------------------------------------------------------------------------------------------
 
 def appended_order_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
