@@ -300,7 +300,9 @@ def fact_sales(
     """Order-grain sales fact: header, customer context and the three child rollups.
 
     The three rollups share the order_id partitioning, so the header is shuffled once
-    by order_id for them and once by customer_id for the customer context.
+    by order_id for them and once by customer_id for the customer context. That context
+    is put together first: a single join on customer_id is one that adaptive execution
+    can split when one customer has a large share of the orders.
     """
     repeat = stg_orders.groupBy("customer_id").agg(
         (F.countDistinct("order_id") > 1).alias("is_repeat_customer")
@@ -312,12 +314,12 @@ def fact_sales(
         F.col("state").alias("customer_state"),
         F.col("is_active").alias("is_active_customer"),
     )
+    context = customers.join(repeat, "customer_id", "full")
     j = (
         stg_orders.join(order_item_rollup(stg_order_items), "order_id", "left")
         .join(order_payment_rollup(stg_payments), "order_id", "left")
         .join(order_shipment_rollup(stg_shipments), "order_id", "left")
-        .join(customers, "customer_id", "left")
-        .join(repeat, "customer_id", "left")
+        .join(context, "customer_id", "left")
     )
     paid = zero_if_null("amount_paid").cast("decimal(38,2)")
     refunded = zero_if_null("amount_refunded").cast("decimal(38,2)")

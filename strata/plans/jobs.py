@@ -33,7 +33,7 @@ from strata.plans import inventory, refresh
 from strata.functions.frames import union_all as union_all_frames
 from strata.session import workspace_for
 from strata.sources import landing
-from strata.sources.tables import load_bronze, read_table
+from strata.sources.tables import ENTITIES, if_present, load_bronze, read_table
 from strata.sources.warehouse import Warehouse
 from strata.streaming import ingest
 
@@ -400,7 +400,7 @@ def _layer_tables(spark: SparkSession, sf_dir: str):
     b = _bronze(spark, sf_dir)
     s = silver.build_silver(b, CTX.as_of)
     g = gold.build_gold(s, CTX.as_of)
-    rfm = scoring.buyers(g["dim_customers"])
+    rfm = if_present(lambda: scoring.buyers(g["dim_customers"]))
     return refresh.layer_tables(b, s, g, rfm)
 
 
@@ -518,7 +518,8 @@ def tag_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
     a = _assignments(spark, sf_dir)
     wh = _warehouse(spark, sf_dir)
     for (schema, table), tags in governance.table_tag_map(a).items():
-        wh.set_table_properties(schema.lower(), table.lower(), {f"tag.{k}": v for k, v in tags.items()})
+        stored = f"{sf_dir}/bronze_{table.lower()}.parquet" if schema == "BRONZE" and table.lower() in ENTITIES else None
+        wh.set_table_properties(schema.lower(), table.lower(), {f"tag.{k}": v for k, v in tags.items()}, stored)
     return governance.tag_tables(a)
 
 

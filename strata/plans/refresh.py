@@ -20,7 +20,7 @@ from strata.context import RunContext
 from strata.functions import ntz_lit
 from strata.functions.frames import union_all
 from strata.operators import anomalies, gates, gold, governance, profiling, scoring, silver
-from strata.sources.tables import Bronze
+from strata.sources.tables import ENTITIES, Bronze, if_present
 from strata.sources.warehouse import Warehouse
 
 SUMMARY_TABLES = [
@@ -148,14 +148,13 @@ def record_run_summary(wh: Warehouse, tables: dict[tuple[str, str], DataFrame |
 
 
 def layer_tables(bronze: Bronze, s: dict[str, DataFrame], g: dict[str, DataFrame], rfm: DataFrame | None):
-    """Map (LAYER, TABLE) to DataFrames for the run summary."""
+    """Map (LAYER, TABLE) to DataFrames for the run summary; None where an input is missing."""
     out: dict[tuple[str, str], DataFrame | None] = {}
-    for e, df in bronze.tables().items():
-        out[("BRONZE", e.upper())] = df
-    for n, df in s.items():
-        out[("SILVER", n.upper())] = df
-    for n, df in g.items():
-        out[("GOLD", n.upper())] = df
+    for e in ENTITIES:
+        out[("BRONZE", e.upper())] = if_present(lambda: getattr(bronze, e))
+    for layer, tables in (("SILVER", s), ("GOLD", g)):
+        for n in tables:
+            out[(layer, n.upper())] = if_present(lambda: tables[n])
     out[("GOLD", "CUSTOMER_RFM_SCORES")] = rfm
     return out
 

@@ -7,8 +7,10 @@ more. ``load_inputs`` reads them from one folder of Parquet tables named
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 # The six Bronze feeds: entity name and the Bronze column list in feed (CSV) order.
@@ -124,6 +126,31 @@ class Bronze:
         return {e: getattr(self, e) for e in ENTITIES}
 
 
+class StoredBronze(Bronze):
+    """Bronze feeds in a folder, each opened on first use: a job fails only for tables that it reads."""
+
+    def __init__(self, spark: SparkSession, folder: str, prefix: str):
+        self._source = spark, folder, prefix
+
+    def __getattr__(self, entity: str) -> DataFrame:
+        if entity not in ENTITIES:
+            raise AttributeError(entity)
+        spark, folder, prefix = self._source
+        table = read_table(spark, folder, prefix + entity)
+        setattr(self, entity, table)
+        return table
+
+
 def load_bronze(spark: SparkSession, folder: str, prefix: str = "bronze_") -> Bronze:
-    """Read the six Bronze tables, ``<prefix><entity>.parquet`` each."""
-    return Bronze(**{e: read_table(spark, folder, prefix + e) for e in ENTITIES})
+    """The six Bronze tables, ``<prefix><entity>.parquet`` each."""
+    return StoredBronze(spark, folder, prefix)
+
+
+def if_present(open_table: Callable[[], DataFrame]) -> DataFrame | None:
+    """The table, or None if files that it is read from don't exist."""
+    try:
+        return open_table()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None

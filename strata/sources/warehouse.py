@@ -75,8 +75,9 @@ class Warehouse:
             .write.mode("append")
             .parquet(f"{self.root}/{MANIFEST}")
         )
-        if self.register:
-            for layer, name, _, path, _ in entries:
+        for layer, name, _, path, _ in entries:
+            # A table that the catalog knows keeps its properties and shows the new version.
+            if self.register or self.spark.catalog.tableExists(f"{_safe(layer)}.{name}"):
                 self._point_catalog(layer, name, path)
 
     def publish_all(
@@ -147,13 +148,14 @@ class Warehouse:
         else:
             self.spark.sql(f"CREATE TABLE {db}.{name} USING parquet LOCATION '{path}'")
 
-    def set_table_properties(self, layer: str, name: str, props: dict[str, str]) -> None:
+    def set_table_properties(self, layer: str, name: str, props: dict[str, str], stored: str | None = None) -> None:
         """Set table properties on the catalog table of the current version (re-setting
-        equal values changes nothing). Tables never published are skipped."""
+        equal values changes nothing), or of the files at ``stored``, for tables kept
+        outside the warehouse. Tables never published are skipped."""
         db = _safe(layer)
         if not props:
             return
-        path = self.current_path(layer, name)
+        path = stored or self.current_path(layer, name)
         if path is None:
             return
         self._point_catalog(layer, name, path)
