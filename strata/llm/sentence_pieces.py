@@ -1,8 +1,9 @@
 """SentencePiece encoding and decoding as a relational lattice.
 
-Pieces never reach over a word's end, so each distinct word of a corpus is encoded once. Its
-lattice is a table: every substring up to the longest piece's length, equi-joined with the
-piece table. The edges of a word are grouped, and a fold over them finds its pieces:
+Pieces never reach over a word's end, nor from letters into other signs, so each distinct run
+of a corpus is encoded once. Its lattice is a table: every substring up to the longest
+piece's length, equi-joined with the piece table. The edges of a word are grouped, and a fold
+over them finds its pieces:
 
 * for a ``unigram`` table, a Viterbi fold keeps the best path to each position, ties to the longest last piece;
 * for a ``bpe`` table the best path is not what the model means. There the fold joins, at
@@ -14,6 +15,7 @@ up, in numpy if the lexicon is small enough to broadcast, else by a join.
 
 from __future__ import annotations
 
+import heapq
 import zlib
 from collections.abc import Iterable, Iterator
 
@@ -23,14 +25,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.arrow_text import slices, span_hashes, spans, utf8
+from strata.llm.arrow_text import slices, span_hashes, utf8
+from strata.llm.bpe import LETTER, character_classes
 from strata.llm.scratch import materialize
 
 #: Most distinct words that are sent to every worker, about 30 bytes each.
 BROADCAST_WORDS = 5_000_000
+#: Longest word whose cuts fit into the bits of a long. Longer ones are merged with a heap.
+LONGEST_IN_BITS = 62
 SPACE = "▁"
-#: A word with its spaces before it, or spaces at the end.
-_WORD = f"{SPACE}+[^{SPACE}]+|{SPACE}+"
 
 
 def piece_table(spark: SparkSession, model: str) -> DataFrame:
@@ -46,64 +49,135 @@ def piece_table(spark: SparkSession, model: str) -> DataFrame:
     return spark.createDataFrame(rows, "piece string, id int, score double")
 
 
-#: Viterbi: the best path's score at each position, and minus the place it comes from.
+#: Codes from here on are characters without a piece: this number plus the code point.
+_UNKNOWN = 1 << 21
+#: An edge of a BPE lattice in one long: rank (the best first), start, length and code.
+_EDGE = "shiftleft(rank, 34) | shiftleft(bigint(s), 28) | shiftleft(bigint(e - s), 22) | code"
+_START, _LENGTH = "int(shiftright(x, 28) & 63)", "int(shiftright(x, 22) & 63)"
+#: The places from an edge's start to its end, and these two alone, as bits.
+_SPAN = f"named_struct('edge', x, 'span', shiftleft(shiftleft(2L, {_LENGTH}) - 1, {_START}), 'ends', shiftleft(shiftleft(1L, {_LENGTH}) + 1, {_START}))"
+#: One array element names a value that the lambda uses more than once, so it is computed once.
+_MERGE = f"""
+    transform(array(transform(edges, x -> {_SPAN})), spans ->
+        transform(array(
+            transform(array(filter(spans, j -> bit_count(j.span) > 2)), joins ->
+                aggregate(sequence(1, length(word)), ~shiftleft(-1L, length(word) + 1), (cuts, k) -> coalesce(
+                    transform(
+                        array(array_min(filter(joins, j -> bit_count(cuts & j.span) = 3 and (cuts & j.ends) = j.ends))),
+                        j -> (cuts & ~j.span) | j.ends)[0],
+                    cuts)))[0]
+        ), cuts -> transform(
+            array_sort(transform(
+                filter(spans, j -> bit_count(cuts & j.span) = 2 and (cuts & j.ends) = j.ends),
+                j -> named_struct('ends', j.ends & -j.ends, 'code', int(j.edge & 4194303)))),
+            j -> j.code))[0])[0]
+"""
+#: Viterbi: for each position the best path's score, minus the place it comes from, and the code on the way.
 _REACH = """
-        aggregate(sequence(1, n), array(named_struct('score', 0D, 'back', 0)), (best, e) -> concat(best, array(array_max(
-            concat(
-                transform(filter(edges, x -> x.e = e), x -> named_struct('score', best[x.s].score + x.score, 'back', -x.s)),
-                array(named_struct('score', best[e - 1].score - 1000D, 'back', 1 - e))
-            )))))
+    aggregate(sequence(1, length(word)), array(named_struct('score', 0D, 'back', 0, 'code', 0)), (best, e) -> concat(best, array(array_max(
+        transform(filter(edges, x -> x.e = e), x -> named_struct('score', best[x.s].score + x.score, 'back', -x.s, 'code', x.code))))))
+"""
+_PATH = f"""
+    transform(array({_REACH}), reach ->
+        aggregate(sequence(1, length(word)), named_struct('at', length(word), 'codes', cast(array() as array<int>)), (path, k) -> if(path.at = 0, path,
+            named_struct('at', -reach[path.at].back, 'codes', concat(array(reach[path.at].code), path.codes))), path -> path.codes))[0]
 """
-#: The ends of that path's pieces, from 0.
-_PATH = "aggregate(sequence(1, n), array(n), (path, k) -> if(path[0] = 0, path, concat(array(-reach[path[0]].back), path)))"
-#: The ends of the pieces after all merges.
-_MERGES = """
-    aggregate(sequence(1, n), sequence(0, n), (cuts, k) ->
-        aggregate(
-            slice(filter(edges, x -> x.e - x.s > 1 and array_position(cuts, x.s) > 0
-                         and get(cuts, int(array_position(cuts, x.s)) + 1) = x.e), 1, 1),
-            cuts, (c, x) -> filter(c, p -> p <= x.s or p >= x.e)))
+#: The UTF-8 bytes of code point c.
+_BYTES = """
+    case when c < 128 then array(c)
+         when c < 2048 then array(192 + shiftright(c, 6), 128 + (c & 63))
+         when c < 65536 then array(224 + shiftright(c, 12), 128 + (shiftright(c, 6) & 63), 128 + (c & 63))
+         else array(240 + shiftright(c, 18), 128 + (shiftright(c, 12) & 63), 128 + (shiftright(c, 6) & 63), 128 + (c & 63)) end
 """
 
 
 def encode_words(words: DataFrame, pieces: DataFrame, kind: str = "bpe") -> DataFrame:
-    """(word, ids) for each distinct ``word``, in which spaces are written as U+2581.
+    """(word, ids) for each distinct, non-empty ``word``, in which spaces are written as U+2581.
 
-    ``pieces`` is a vocabulary: bounded, so it is broadcast.
+    ``pieces`` is a vocabulary of at most 2 ** 21 pieces: bounded, so it is broadcast.
     """
-    longest = pieces.where("piece not like '<0x%>'").agg(F.max(F.length("piece"))).first()[0]
-    raw = {r["piece"]: r["id"] for r in pieces.where("piece like '<0x%>'").collect()}
-    byte_ids = F.array(*(F.lit(raw.get(f"<0x{b:02X}>", 0)) for b in range(256)))
-    table = F.broadcast(pieces.where("piece not like '<0x%>'"))
+    rows = pieces.collect()
+    raw = {r["piece"]: r["id"] for r in rows if _is_byte(r["piece"])}
+    usual = sorted((r for r in rows if not _is_byte(r["piece"])), key=lambda r: (-r["score"], r["id"]))
+    longest = max(len(r["piece"]) for r in usual)
+    ranks = {score: k for k, score in enumerate(dict.fromkeys(r["score"] for r in usual))}
+    table = pieces.sparkSession.createDataFrame(
+        [(r["piece"], r["id"], ranks[r["score"]], r["score"]) for r in usual], "piece string, id int, rank bigint, score double"
+    )
+    short = words.where(F.length("word") <= LONGEST_IN_BITS) if kind == "bpe" else words
     # Every bounded substring; its place is kept, so equal substrings of a word stay apart.
-    spots = words.select("word", F.length("word").alias("n")).withColumn("s", F.explode(F.expr("sequence(0, n - 1)")))
-    parts = spots.withColumn("e", F.explode(F.expr(f"sequence(s + 1, least(n, s + {longest}))"))).withColumn(
+    spots = short.select("word", F.explode(F.expr("sequence(0, length(word) - 1)")).alias("s"))
+    parts = spots.withColumn("e", F.explode(F.expr(f"sequence(s + 1, least(length(word), s + {longest}))"))).withColumn(
         "piece", F.expr("substring(word, s + 1, e - s)")
     )
-    # The best pieces first, the leftmost of equal ones before the others.
-    edge = F.struct((-F.col("score")).alias("cost"), "s", "e", "id", "score")
-    lattice = (
-        parts.join(table, "piece").groupBy("word").agg(F.sort_array(F.collect_list(edge)).alias("edges"))
+    found = parts.join(F.broadcast(table), "piece", "left").where("id is not null or e = s + 1").select(
+        "word", "s", "e", F.expr("coalesce(rank, 0L)").alias("rank"), F.expr("coalesce(score, -1000D)").alias("score"),
+        F.expr(f"coalesce(id, {_UNKNOWN} + ascii(piece))").alias("code"),
     )
-    lattice = words.join(lattice, "word", "left").select(
-        "word", F.length("word").alias("n"), F.coalesce("edges", F.expr("array()").cast(lattice.schema["edges"].dataType)).alias("edges")
-    )
-    if kind == "unigram":
-        lattice = lattice.withColumn("reach", F.expr(_REACH)).withColumn("cuts", F.expr(_PATH))
-    else:
-        lattice = lattice.withColumn("cuts", F.expr(_MERGES))
-    found = F.expr("""
-        flatten(transform(sequence(1, size(cuts) - 1), k -> coalesce(
-            nullif(transform(filter(edges, x -> x.s = cuts[k - 1] and x.e = cuts[k]), x -> x.id), array()),
-            transform(sequence(1, octet_length(substring(word, cuts[k - 1] + 1, 1))), b ->
-                byte_ids[int(conv(substring(hex(encode(substring(word, cuts[k - 1] + 1, 1), 'utf-8')), 2 * b - 1, 2), 16, 10))]))))
+    edge = F.expr(_EDGE) if kind == "bpe" else F.struct("s", "e", "code", "score")
+    lattice = found.groupBy("word").agg(F.collect_list(edge).alias("edges"))
+    codes = lattice.select("word", F.expr(_MERGE if kind == "bpe" else _PATH).alias("codes"))
+    byte_ids = f"array({', '.join(str(raw.get(f'<0x{b:02X}>', 0)) for b in range(256))})"
+    ids = F.expr(f"""
+        if(exists(codes, c -> c >= {_UNKNOWN}),
+           flatten(transform(codes, x -> if(x < {_UNKNOWN}, array(x), transform(
+               transform(array(x - {_UNKNOWN}), c -> {_BYTES})[0], b -> {byte_ids}[b])))),
+           codes)
     """)
-    return lattice.withColumn("byte_ids", byte_ids).select("word", found.alias("ids"))
+    encoded = codes.select("word", ids.alias("ids"))
+    if kind != "bpe":
+        return encoded
+    known = {r["piece"]: (ranks[r["score"]], r["id"]) for r in usual}
+    shared = words.sparkSession.sparkContext.broadcast((known, [raw.get(f"<0x{b:02X}>", 0) for b in range(256)], longest))
+
+    def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [_merge_long(word, *shared.value) for word in batch.column(0).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int32()))], names=["word", "ids"])
+
+    long = words.where(F.length("word") > LONGEST_IN_BITS).select("word")
+    return encoded.unionByName(long.mapInArrow(merge, "word string, ids array<int>"))
+
+
+def _is_byte(piece: str) -> bool:
+    return len(piece) == 6 and piece.startswith("<0x")
+
+
+def _merge_long(word: str, known: dict[str, tuple[int, int]], byte_ids: list[int], longest: int) -> list[int]:
+    """The same merges for a word of any length, in n log n steps: a heap holds the possible ones."""
+    n = len(word)
+    after, before = list(range(1, n + 1)), list(range(-1, n - 1))  # where the piece at a place ends, and the one before begins
+    alive = [True] * n
+    heap: list[tuple[int, int, int, int]] = []
+
+    def offer(s: int) -> None:
+        middle = after[s]
+        if middle < n and after[middle] - s <= longest and (piece := known.get(word[s : after[middle]])):
+            heapq.heappush(heap, (piece[0], s, middle, after[middle]))
+
+    for s in range(n - 1):
+        offer(s)
+    while heap:
+        _, s, middle, e = heapq.heappop(heap)
+        if not (alive[s] and after[s] == middle and after[middle] == e):
+            continue
+        alive[middle], after[s] = False, e
+        if e < n:
+            before[e] = s
+        offer(s)
+        if s:
+            offer(before[s])
+    ids = []
+    for s in range(n):
+        if alive[s]:
+            piece = known.get(word[s : after[s]])
+            ids.extend([piece[1]] if piece else (byte_ids[b] for b in word[s].encode()))
+    return ids
 
 
 def _marked(text: Column) -> Column:
     """The text as the pieces see it: a space before it, and spaces as U+2581."""
-    return F.when(F.length(text) > 0, F.concat(F.lit(SPACE), F.translate(text, " ", SPACE)))
+    return F.when(F.length(text) > 0, F.concat(F.lit(SPACE), F.replace(text, F.lit(" "), F.lit(SPACE))))
 
 
 def encode_documents(
@@ -113,15 +187,24 @@ def encode_documents(
     """(doc_id, ids) for each row of ``documents``, equal to what the SentencePiece library gives.
 
     A null or empty text has no ids. Rows may repeat, ids may be null, an empty table gives an
-    empty table, and other columns are ignored. A word of n characters costs up to n ** 2
-    steps, so texts should hold some spaces.
+    empty table, and other columns are ignored.
     """
     docs = documents.select(F.col(id_column).cast("bigint").alias("doc_id"), _marked(F.col(text_column).cast("string")).alias("text"))
-    found = F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(_WORD), F.lit(0))))
-    words = docs.select(found.alias("word")).distinct()
+    by_letters = not any(_mixes_letters(r["piece"]) for r in pieces.select("piece").collect() if not _is_byte(r["piece"]))
+
+    def distinct_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, offsets = utf8(batch.column(0))
+            for a, b in slices(offsets):
+                part = data[offsets[a] : offsets[b]]
+                starts, ends, _ = _word_spans(part, offsets[a : b + 1] - offsets[a], by_letters)
+                first = np.unique(span_hashes(part, starts, ends), return_index=True)[1]
+                yield pa.RecordBatch.from_arrays([_texts(part, starts[first], ends[first])], names=["word"])
+
+    words = docs.select("text").mapInArrow(distinct_words, "word string").distinct()
     lexicon = materialize(encode_words(words, pieces, kind), "lexicon")
     if lexicon.count() > most:
-        return _joined(docs, lexicon)
+        return _joined(docs, lexicon, by_letters)
     table = lexicon.toArrow()
     data, offsets = utf8(table.column("word"))
     keys = span_hashes(data, offsets[:-1], offsets[1:])
@@ -130,7 +213,7 @@ def encode_documents(
     count = pc.list_value_length(ids).to_numpy(zero_copy_only=False).astype(np.int64)
     first = np.cumsum(count) - count
     shared = documents.sparkSession.sparkContext.broadcast(
-        (keys[order], first[order].astype(np.int32), count[order].astype(np.int16), ids.flatten().to_numpy().astype(np.int32))
+        (keys[order], first[order].astype(np.int32), count[order].astype(np.int32), ids.flatten().to_numpy().astype(np.int32))
     )
 
     def look_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,8 +222,9 @@ def encode_documents(
             data, offsets = utf8(batch.column(1))
             for a, b in slices(offsets):
                 part, at = data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]
-                starts, ends, borders = _word_spans(part, at)
-                place = np.searchsorted(known, span_hashes(part, starts, ends))
+                starts, ends, borders = _word_spans(part, at, by_letters)
+                keys, which = np.unique(span_hashes(part, starts, ends), return_inverse=True)
+                place = np.searchsorted(known, keys)[which]
                 n = size[place].astype(np.int64)
                 total = np.concatenate(([0], np.cumsum(n)))
                 found = flat[np.repeat(start[place] - total[:-1], n) + np.arange(total[-1])]
@@ -152,22 +236,53 @@ def encode_documents(
     return docs.mapInArrow(look_up, "doc_id bigint, ids array<int>")
 
 
-def _word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Where words begin and end, each with the spaces before it, and the number of words before each document."""
-    mark = np.zeros(len(data), dtype=bool)
-    if len(data) > 2:
-        mark[:-2] = (data[:-2] == 0xE2) & (data[1:-1] == 0x96) & (data[2:] == 0x81)
-    inside = mark.copy()
-    inside[1:] |= mark[:-1]
-    inside[2:] |= mark[:-2]
-    starts = spans(inside, offsets)[0]
+def _mixes_letters(piece: str) -> bool:
+    """Whether a piece, after the spaces before it, holds both letters and other signs."""
+    kinds = {character_classes()[ord(c)] == LETTER for c in piece.lstrip(SPACE)}
+    return len(kinds) > 1
+
+
+def _texts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The spans of UTF-8 bytes as an Arrow text column."""
+    size = ends - starts
+    total = np.concatenate(([0], np.cumsum(size)))
+    flat = data[np.repeat(starts - total[:-1], size) + np.arange(total[-1])]
+    return pa.StringArray.from_buffers(len(starts), pa.py_buffer(total.astype(np.int32)), pa.py_buffer(flat))
+
+
+def _word_spans(data: np.ndarray, offsets: np.ndarray, by_letters: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where words begin and end, each with the spaces before it, and the number of words before each document.
+
+    With ``by_letters``, a word also ends where letters meet other signs.
+    """
+    at = np.flatnonzero((data & 0xC0) != 0x80)
+    chars = np.frombuffer(data.tobytes().decode("utf-8").encode("utf-32-le"), dtype=np.uint32)
+    space = chars == ord(SPACE)
+    begins = space.copy()
+    begins[1:] &= ~space[:-1]
+    if by_letters:
+        letter = character_classes()[chars] == LETTER
+        begins[1:] |= (letter[1:] != letter[:-1]) & ~space[1:] & ~space[:-1]
+    borders = offsets[:-1][offsets[:-1] < offsets[1:]]
+    begins[np.searchsorted(at, borders)] = True
+    starts = at[begins]
     return starts, np.append(starts[1:], len(data))[: len(starts)], np.searchsorted(starts, offsets)
 
 
-def _joined(docs: DataFrame, lexicon: DataFrame) -> DataFrame:
+def _joined(docs: DataFrame, lexicon: DataFrame, by_letters: bool) -> DataFrame:
     """Look words up by a join: for lexicons of any size."""
     rows = materialize(docs.withColumn("row", F.monotonically_increasing_id()), "rows")
-    words = rows.select("row", F.posexplode(F.regexp_extract_all("text", F.lit(_WORD), F.lit(0))).alias("at", "word"))
+
+    def places(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, offsets = utf8(batch.column(1))
+            for a, b in slices(offsets):
+                part = data[offsets[a] : offsets[b]]
+                starts, ends, borders = _word_spans(part, offsets[a : b + 1] - offsets[a], by_letters)
+                row = np.repeat(batch.column(0)[a:b].to_numpy(), np.diff(borders))
+                yield pa.RecordBatch.from_arrays([pa.array(row), pa.array(starts), _texts(part, starts, ends)], names=["row", "at", "word"])
+
+    words = rows.select("row", "text").mapInArrow(places, "row bigint, at bigint, word string")
     found = words.join(lexicon, "word").groupBy("row").agg(F.sort_array(F.collect_list(F.struct("at", "ids"))).alias("found"))
     return rows.select("row", "doc_id").join(found, "row", "left").select(
         "doc_id", F.coalesce(F.flatten("found.ids"), F.expr("array()").cast("array<int>")).alias("ids")

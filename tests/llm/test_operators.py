@@ -134,7 +134,8 @@ def test_sentence_pieces_equal_the_library(spark):
 
     model = sentencepiece.SentencePieceProcessor(model_file=tokenizer("piece_bpe_32k.model"))
     pieces = sentence_pieces.piece_table(spark, tokenizer("piece_bpe_32k.model"))
-    texts = [t for t in ODD_TEXTS if t != "x " * 3000] + ["internationalization  of x▁y"]
+    long = "".join(random.Random(3).choices("etaoinshr", k=3000))
+    texts = [*ODD_TEXTS, "internationalization  of x▁y", "日本語éß1a2b²." * 9, "a" * 61, "a" * 62, long, long[:61] + " " + long[61:120]]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     for most in (1000, 0):
         found = dict(sentence_pieces.encode_documents(docs, pieces, most=most).collect())
