@@ -37,32 +37,25 @@ def _direct(vc: DataFrame, positions: list[int]) -> dict[int, object]:
     return {p: row[f"p{i}"] for i, p in enumerate(positions)}
 
 
-def _locate(vc: DataFrame, pos: int, max_passes: int = 8) -> object:
-    """The value at zero-based ``pos`` among the rows counted in ``vc`` (v, c)."""
-    cand = vc
-    offset = 0
-    for _ in range(max_passes):
-        nd = cand.count()
-        if nd <= DIRECT_LIMIT:
-            break
-        probs = [i / BUCKETS for i in range(1, BUCKETS)]
-        bounds = sorted(set(cand.select(F.col("v").cast("double").alias("v")).approxQuantile("v", probs, 0.001)))
-        vd = F.col("v").cast("double")
-        bucket = sum((vd > F.lit(b)).cast("int") for b in bounds) if bounds else F.lit(0)
-        hist = sorted(
-            cand.groupBy(bucket.alias("b"))
-            .agg(F.sum("c").alias("rows"), F.min("v").alias("lo"), F.max("v").alias("hi"))
-            .collect(),
-            key=lambda r: r["b"],
+def _locate(vc: DataFrame, pos: int) -> object:
+    """The value at zero-based ``pos`` among the rows counted in ``vc`` (v, c).
+
+    Values are dealt into ranges until the one that holds the position is small. Values
+    are distinct, so every pass narrows the range, whatever their spread.
+    """
+    while vc.count() > DIRECT_LIMIT:
+        ranges = (
+            vc.repartitionByRange(BUCKETS, "v").groupBy(F.spark_partition_id().alias("part"))
+            .agg(F.sum("c").alias("rows"), F.min("v").alias("lo"), F.max("v").alias("hi")).collect()
         )
-        for r in hist:
-            if pos - offset < r["rows"]:
-                cand = cand.where((F.col("v") >= F.lit(r["lo"])) & (F.col("v") <= F.lit(r["hi"])))
+        for r in sorted(ranges, key=lambda r: r["lo"]):
+            if pos < r["rows"]:
                 break
-            offset += r["rows"]
-        if len(hist) <= 1:
-            break
-    return _direct(cand, [pos - offset])[pos - offset]
+            pos -= r["rows"]
+        if r["lo"] == r["hi"]:
+            return r["lo"]
+        vc = vc.where(F.col("v").between(F.lit(r["lo"]), F.lit(r["hi"])))
+    return _direct(vc, [pos])[pos]
 
 
 def order_statistics(df: DataFrame, col: str, positions) -> tuple[int, dict[int, object]]:

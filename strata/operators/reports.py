@@ -303,3 +303,22 @@ def layer_row_counts(history: DataFrame, latest_only: bool = True) -> DataFrame:
         )
         rows = history.join(F.broadcast(newest), history["run_id"] == newest["_run"], "left_semi")
     return rows.select("layer", "table_name", "row_count", "run_timestamp").orderBy("layer", "table_name", "run_timestamp")
+
+
+def customer_retention(stg_orders: DataFrame) -> DataFrame:
+    """Monthly cohorts of customers by first order: how many order again in later months, and what they spend."""
+    month = F.trunc("order_date", "month").alias("month")
+    orders = stg_orders.where("order_date is not null").select("customer_id", "order_id", month, "total_amount")
+    cohorts = orders.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
+    size = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_customers"))
+    month_no = (F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month")
+    active = orders.join(cohorts, "customer_id").groupBy("cohort_month", month_no.cast("int").alias("month_no")).agg(
+        F.count_distinct("customer_id").alias("active_customers"),
+        F.count_distinct("order_id").alias("orders"),
+        F.sum("total_amount").cast("decimal(38,2)").alias("revenue"),
+    )
+    return active.join(size, "cohort_month").select(
+        "cohort_month", "month_no", "cohort_customers", "active_customers",
+        div_round(F.col("active_customers") * 100, F.col("cohort_customers"), 2).alias("retention_pct"),
+        "orders", "revenue",
+    )

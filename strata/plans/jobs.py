@@ -544,9 +544,17 @@ def pii_propagation(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _full_run(spark: SparkSession, sf_dir: str) -> dict[tuple[str, str], DataFrame | None]:
-    """Run every layer and log once (gates not enforced) and map the maintained tables."""
+    """Run every layer and log once (gates not enforced) and map the maintained tables.
+
+    With a Bronze table missing nothing is rebuilt: the other tables are mapped as last published.
+    """
     wh = _warehouse(spark, sf_dir)
     b = _bronze(spark, sf_dir)
+    stored = {("BRONZE", e.upper()): if_present(lambda: getattr(b, e)) for e in ENTITIES}
+    if any(df is None for df in stored.values()):
+        for layer, published in (("SILVER", refresh.published_silver(wh)), ("GOLD", refresh.published_gold(wh))):
+            stored |= {(layer, n.upper()): df for n, df in published.items()}
+        return stored
     tags = _column_tags(spark, sf_dir)
     refresh.silver_refresh(wh, b, CTX, tags)
     s = refresh.published_silver(wh)
@@ -556,7 +564,7 @@ def _full_run(spark: SparkSession, sf_dir: str) -> dict[tuple[str, str], DataFra
     refresh.flag_anomalies(wh, s, CTX)
     rfm = refresh.score_customers(wh, g["dim_customers"], CTX)
     refresh.record_run_summary(wh, refresh.layer_tables(b, s, g, rfm), CTX)
-    out: dict[tuple[str, str], DataFrame | None] = {("BRONZE", e.upper()): df for e, df in b.tables().items()}
+    out: dict[tuple[str, str], DataFrame | None] = dict(stored)
     out[("BRONZE", "DATA_PROFILE_LOG")] = wh.read_log(refresh.PROFILE_LOG, CTX.run_id)
     out.update({("SILVER", n.upper()): df for n, df in s.items()})
     out[("SILVER", "ANOMALY_FLAGS")] = wh.read_log(refresh.ANOMALY_LOG, CTX.run_id)
@@ -614,6 +622,24 @@ def layer_row_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     return history.row_history(spark.read.parquet(f"{sf_dir}/run_history.parquet"))
 
 
+def quality_incidents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """When each data-quality check broke and recovered."""
+    return history.quality_incidents(_table(spark, sf_dir, "metric_history"))
+
+
+def order_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Publish every version of each order in the feed, and return the table."""
+    wh = _warehouse(spark, sf_dir)
+    states = history.order_states(spark.read.parquet(f"{sf_dir}/feed_orders.parquet"))
+    wh.publish(history.order_versions(states), "silver", "order_history", CTX.run_id)
+    return wh.read("silver", "order_history")
+
+
+def customer_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Monthly customer cohorts: who orders again, and for how much."""
+    return reports.customer_retention(stg_orders(spark, sf_dir))
+
+
 def null_hotspots_all_runs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The columns with the highest NULL percentage in any recorded profiling run."""
     return history.null_hotspots(spark.read.parquet(f"{sf_dir}/profile_history.parquet"))

@@ -1,8 +1,12 @@
-"""Reports over the logs of earlier runs, on hand-built rows."""
+"""What changed over time, on hand-built rows."""
 
 from __future__ import annotations
 
-from strata.operators.history import null_hotspots, row_history
+from datetime import date, datetime
+from decimal import Decimal
+
+from strata.operators.history import merge_order_states, null_hotspots, order_states, order_versions, quality_incidents, row_history
+from strata.operators.reports import customer_retention
 
 
 def test_row_change_skips_unreadable_runs(spark):
@@ -23,3 +27,43 @@ def test_hotspots_take_the_greatest_percentage_of_all_runs(spark):
     )
     found = [(r.rank, r.column_name, r.null_pct, r.profile_run_id, r.runs_with_nulls) for r in null_hotspots(log).collect()]
     assert found == [(1, "D", 40.5, "r1", 1), (2, "A", 40.5, "r2", 3)]
+
+
+def test_incidents_are_unbroken_spells_of_failures(spark):
+    values = [(1, 0), (2, 3), (2, 0), (3, 5), (3, 5), (4, None), (5, 0), (6, 0), (7, 1)]
+    rows = [(datetime(2024, 1, day), "S", "T", "NULL_COUNT", "ID", v) for day, v in values]
+    rows += [(datetime(2024, 1, 1), "S", "T", "ROW_COUNT", "", 9), (datetime(2024, 1, 1), "S", "U", "NULL_COUNT", "ID", 0)]
+    log = spark.createDataFrame(
+        rows, "measurement_time timestamp_ntz, table_schema string, table_name string, metric_name string, argument_names string, value bigint"
+    )
+    found = sorted(tuple(r)[4:] for r in quality_incidents(log).collect())
+    day = {n: datetime(2024, 1, n) for n in range(1, 8)}
+    assert found == [(day[2], day[3], day[5], 2, 5), (day[7], day[7], None, 1, 1)]
+
+
+def test_order_versions_and_merging_by_batch(spark):
+    d = date(2024, 1, 1)
+    sent = [(1, "new", 1), (1, " NEW ", 2), (1, "paid", 4), (1, "new", 5), (2, None, 1), (2, None, 3), (3, "paid", 5), (3, "paid", 5)]
+    feed = spark.createDataFrame(
+        [(o, 7, d, s, "Web", Decimal("1.00"), b) for o, s, b in sent],
+        "order_id bigint, customer_id bigint, order_date date, status string, sales_channel string, total_amount decimal(12,2), batch_no bigint",
+    )
+    states = order_states(feed)
+    at_once = sorted(map(tuple, order_versions(states).collect()))
+    brief = [(r[0], r[1], r[4], r[7], r[8], r[9]) for r in at_once]
+    assert brief == [
+        (1, 1, "NEW", 1, 4, False), (1, 2, "PAID", 4, 5, False), (1, 3, "NEW", 5, None, True), (2, 1, None, 1, None, True), (3, 1, "PAID", 5, None, True),
+    ]
+    merged = order_versions(states.where("batch_no = 1"))
+    for batch in range(2, 6):
+        merged = merge_order_states(merged, states.where(f"batch_no = {batch}"))
+    assert sorted(map(tuple, merged.collect())) == at_once
+
+
+def test_retention_by_first_order_month(spark):
+    rows = [(1, 10, date(2023, 12, 5)), (1, 11, date(2024, 2, 1)), (1, 11, date(2024, 2, 1)), (2, 12, date(2023, 12, 31)), (3, 13, date(2024, 2, 9)), (3, 14, None)]
+    orders = spark.createDataFrame([(c, o, t, Decimal("2.50")) for c, o, t in rows], "customer_id bigint, order_id bigint, order_date date, total_amount decimal(12,2)")
+    december, february = date(2023, 12, 1), date(2024, 2, 1)
+    assert sorted(map(tuple, customer_retention(orders).collect())) == [
+        (december, 0, 2, 2, 100.0, 2, Decimal("5.00")), (december, 2, 2, 1, 50.0, 1, Decimal("5.00")), (february, 0, 1, 1, 100.0, 1, Decimal("2.50")),
+    ]

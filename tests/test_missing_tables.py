@@ -15,6 +15,9 @@ def test_only_jobs_that_read_a_missing_table_notice(spark, data_root, scratch):
     counts = {(r.layer, r.table_name): r.row_count for r in jobs.run_summary(spark, scratch).collect()}
     assert counts["BRONZE", "PAYMENTS"] == counts["SILVER", "STG_PAYMENTS"] == -1
     assert counts["BRONZE", "ORDERS"] > 0 and counts["SILVER", "STG_SHIPMENTS"] > 0
+    stored = {(r.table_schema, r.table_name): r for r in jobs.table_inventory(spark, scratch).collect()}
+    assert stored["BRONZE", "PAYMENTS"].row_count == stored["BRONZE", "PAYMENTS"].bytes == 0
+    assert stored["BRONZE", "ORDERS"].row_count == counts["BRONZE", "ORDERS"] and stored["BRONZE", "ORDERS"].bytes > 0
 
 
 def test_stored_feeds_carry_their_table_tags(spark, data_root):
