@@ -176,15 +176,16 @@ def _cross_links(rare: DataFrame, groups: DataFrame, sets: DataFrame, percent: i
         .where(f"(100 + {percent}) * least(x.shared, y.shared) >= {percent} * (x.low + y.low)")
         .select(F.col("x.group").alias("x"), F.col("y.group").alias("y")).distinct()
     )
-    sizes = members.groupBy("group").agg(F.count("*").alias("size"), F.min("n").alias("low"))
+    sizes = members.groupBy("group").agg(F.count("*").alias("size"), F.min("n").alias("low"), F.min("set_key").alias("member"))
     near = materialize(
-        near.join(sizes.select(F.col("group").alias("x"), F.struct("size", "low", F.col("group").alias("id")).alias("gx")), "x")
-        .join(sizes.select(F.col("group").alias("y"), F.struct("size", "low", F.col("group").alias("id")).alias("gy")), "y")
+        near.join(sizes.select(F.col("group").alias("x"), F.struct("size", "low", F.col("group").alias("id"), "member").alias("gx")), "x")
+        .join(sizes.select(F.col("group").alias("y"), F.struct("size", "low", F.col("group").alias("id"), "member").alias("gy")), "y")
         .select(F.least("gx", "gy").alias("asks"), F.greatest("gx", "gy").alias("of")),
         "near-groups",
     )
-    # A group of one is its own union: compare at once. Else the smaller group's members ask the larger's matrix row.
-    single = near.where("of.size = 1").select(F.col("asks.id").alias("a"), F.col("of.id").alias("b"))
+    # A group of one is its own union: compare its member at once. That need not be the set the group is named after,
+    # which may have joined another group. Else the smaller group's members ask the larger's matrix row.
+    single = near.where("of.size = 1").select(F.col("asks.member").alias("a"), F.col("of.member").alias("b"))
     asked = near.where("of.size > 1").select(F.col("asks.id").alias("group"), F.col("of.id").alias("other"), F.col("of.low").alias("low"))
     tokens = members.select("set_key", "group", "n").join(sets.select("set_key", "tokens"), "set_key")
     matrix = (

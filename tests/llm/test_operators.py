@@ -66,6 +66,20 @@ def test_ngram_join_equals_brute_force(spark):
     assert {r.doc_id: r.component_id for r in found} == components(texts, 4, 85)
 
 
+def test_ngram_join_follows_chains(spark):
+    """Overlapping excerpts, where sets that lead a group link to other leaders."""
+    rng = random.Random(1)
+    texts = {}
+    for chain in range(30):
+        at = 0
+        for _ in range(20):
+            texts[len(texts)] = " ".join(f"c{chain}w{i}" for i in range(at, at + 100))
+            at += rng.randrange(3, 8)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    found = ngram_join.near_duplicate_components(docs, 4, 85).collect()
+    assert {r.doc_id: r.component_id for r in found} == components(texts, 4, 85)
+
+
 def test_ngram_join_odd_rows(spark):
     docs = odd_documents(spark)
     found = {r.doc_id: r for r in ngram_join.near_duplicate_components(docs, 4, 85).collect()}
