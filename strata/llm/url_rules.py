@@ -25,7 +25,10 @@ class HostRule:
 
 @dataclass(frozen=True)
 class PatternRule:
-    """Blocks URLs that match ``pattern`` (on the lower-cased URL), all of which hold ``tokens``."""
+    """Blocks URLs that match ``pattern`` (on the lower-cased URL), all of which hold ``tokens``.
+
+    A URL's tokens are its whole runs of a-z and 0-9, and its whole runs of a-z: ``ads1`` holds ``ads`` too.
+    """
 
     pattern: str
     tokens: tuple[str, ...]
@@ -35,13 +38,15 @@ class PatternRule:
 PATTERN_RULES = (
     PatternRule(r"[?&]page=[0-9]+(&|#|$)", ("page",)),
     PatternRule(r"[?&]sort=(price|date|name)", ("sort",)),
-    PatternRule(r"[?&](sessionid|phpsessid|jsessionid)=", ("sessionid",)),
+    PatternRule(r"[?&]sessionid=", ("sessionid",)),
+    PatternRule(r"[?&]jsessionid=", ("jsessionid",)),
     PatternRule(r"[?&]phpsessid=", ("phpsessid",)),
     PatternRule(r"/(user/|account/)?login([/?#]|$)", ("login",)),
     PatternRule(r"/shop/cart([/?#]|$)", ("shop", "cart")),
     PatternRule(r"/wp-admin/", ("wp", "admin")),
-    PatternRule(r"//ads?[0-9]*\.", ("ads",)),
-    PatternRule(r"/search\?.*q=", ("search", "q")),
+    PatternRule(r"//ad[0-9]*\.", ("ad",)),
+    PatternRule(r"//ads[0-9]*\.", ("ads",)),
+    PatternRule(r"/search\?(.*&)?q=", ("search", "q")),
     PatternRule(r"\.zip([?#]|$)", ("zip",)),
     PatternRule(r"\.exe([?#]|$)", ("exe",)),
 )
@@ -76,7 +81,7 @@ def _blocked_urls(urls: DataFrame, rules: tuple[PatternRule, ...]) -> DataFrame:
     )
     low = F.lower("url")
     tokens = urls.where("url is not null").select("url").distinct().select(
-        "url", F.explode(F.array_distinct(F.split(low, "[^a-z0-9]+"))).alias("token")
+        "url", F.explode(F.array_union(F.split(low, "[^a-z0-9]+"), F.split(low, "[^a-z]+"))).alias("token")
     )
     wanted = table.select("rule_id", "pattern", F.explode("tokens").alias("token"))
     # As many rows as the rules have tokens.

@@ -231,6 +231,20 @@ def test_url_rules(spark):
     assert rows[5][2:] == (None, "allow") and rows[6][:2] == ("org", "")
 
 
+@pytest.mark.parametrize("common", ["http://a.org/search?x=1", "http://a.org/?q=1"])
+def test_url_index_finds_every_match(spark, common):
+    """The index against all patterns on all URLs, whichever of a rule's tokens is the rarer one."""
+    ends = ["?jsessionid=1", "?a=1&SessionId=2", "?phpsessid=3", "search?seq=1", "search?q=1", "search?a=1&q=", "user/login", "logins", "shop/cart?x",
+            "wp-admin/", "a.zip", "a.zip2", "b.exe#c", "?page=3", "?page=x", "?sort=date", "?resort=date"]
+    urls = [f"http://x.org/{end}" for end in ends] + [f"https://{host}.x.org/" for host in ("ad", "ads", "ad7", "ads12", "adsl", "bad")]
+    urls += [f"{common}{k}" for k in range(40)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string")
+    blocked = {r.page_id for r in url_rules.judge_urls(pages, [url_rules.HostRule("allow", "none.example")]).collect() if r.verdict == "block"}
+    assert blocked == {k for k, url in enumerate(urls) if any(re.search(r.pattern, url.lower()) for r in url_rules.PATTERN_RULES)}
+    assert {urls.index(f"http://x.org/{end}") for end in ("?jsessionid=1", "search?q=1")} <= blocked
+    assert {urls.index(f"https://{host}.x.org/") for host in ("ad", "ads", "ad7", "ads12")} <= blocked
+
+
 def test_neighbours_recall(spark):
     rng = np.random.default_rng(1)
     vectors = rng.standard_normal((2000, 16)) * rng.uniform(0.5, 2, (2000, 1))
