@@ -23,8 +23,8 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop short and repetitive documents, and text that a public tokenizer finds odd."""
-    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), "text")
-    verdicts = quality_rules.quality_verdicts(rows, tokenizer_file("piece_bpe_32k.model"), id_column="row")
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), "text", "lang")
+    verdicts = quality_rules.quality_verdicts(rows, tokenizer_file("piece_bpe_32k.model"), id_column="row", language_column="lang")
     return verdicts.where("kept").select("doc_id.*")
 
 

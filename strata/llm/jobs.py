@@ -39,7 +39,7 @@ def linked_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Surface counts and tokenizer fertility of every document, with a verdict."""
-    return quality_rules.quality_verdicts(_read(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"))
+    return quality_rules.quality_verdicts(_read(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"), language_column="lang")
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,8 @@
 A vocabulary learnt from ordinary text spends few tokens on ordinary text. A document that
 needs a token for every character or two, falls back to raw bytes, or draws its tokens too
 evenly or too narrowly isn't prose in a language the vocabulary knows. Each script has its
-own band for these three measures.
+own band for these three measures, and so has each language with labelled documents: how many
+characters a token holds differs more between languages than between prose and junk.
 """
 
 from __future__ import annotations
@@ -63,6 +64,14 @@ BANDS = {
     "han": Band(0.3, 12.0, 0.80, 0.30),
     "hangul": Band(0.3, 12.0, 0.90, 0.30),
 }
+#: For texts in Latin script whose language is known. The least values are those that 99.5 % of 17,242
+#: documents labelled good reach (en 10,409, de 2,597, fr 2,477, es 1,759), each measure by itself.
+LANGUAGE_BANDS = {
+    "en": Band(2.01, 12.0, 0.10, 0.667),
+    "de": Band(2.00, 12.0, 0.10, 0.650),
+    "fr": Band(1.83, 12.0, 0.10, 0.644),
+    "es": Band(1.80, 12.0, 0.10, 0.650),
+}
 #: For a text without letters of these scripts.
 OTHER_BAND = Band(0.25, 12.0, 1.0, 0.25)
 
@@ -157,13 +166,15 @@ def _fertility(data: np.ndarray, offsets: np.ndarray, chars: np.ndarray, model:
 
 def quality_verdicts(
     documents: DataFrame, model: str, bands: dict[str, Band] = BANDS, least_words: int = 20, most_repeated: int = 30,
-    id_column: str = "doc_id", text_column: str = "text",
+    id_column: str = "doc_id", text_column: str = "text", language_column: str | None = None,
+    language_bands: dict[str, Band] = LANGUAGE_BANDS,
 ) -> DataFrame:
     """One row per document: its surface counts, base_failed, kept, and what the tokenizer shows.
 
     ``model`` is the path of a SentencePiece file. ``base_failed``: fewer than
     ``least_words`` words, or more than ``most_repeated`` % of them in repeated windows.
-    ``kept``: not that, and all measures within the script's band. A null or empty text has
+    ``kept``: not that, and all measures within the band of the language that ``language_column``
+    names if the text is in Latin script, else (also for other languages) of the script. A null or empty text has
     zeros and fails. Equal rows get equal results; an empty table gives an empty table; other
     columns are ignored. The id column comes out as doc_id and may be of any type, also a
     struct of all columns.
@@ -171,6 +182,9 @@ def quality_verdicts(
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     limits = [OTHER_BAND, *(bands.get(name, OTHER_BAND) for name in SCRIPTS)]
     names = ["other", *SCRIPTS]
+    latin = names.index("latin")
+    by_language = {name: len(limits) + k for k, name in enumerate(language_bands)}
+    limits += language_bands.values()
 
     def judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         band = np.array([[b.least_chars_per_token, b.most_chars_per_token, b.most_fallback, b.least_entropy] for b in limits])
@@ -181,7 +195,8 @@ def quality_verdicts(
                 found = surface_counts(part, at)
                 shown = _fertility(part, at, found["word_chars"], model)
                 failed = (found["n_words"] < least_words) | (100 * found["n_repeat_words"] > most_repeated * found["n_words"])
-                low, high, fallback, entropy = band[shown["script"]].T
+                languages = np.array([by_language.get(x, latin) for x in batch.column(2)[first:last].to_pylist()], dtype=np.int64)
+                low, high, fallback, entropy = band[np.where(shown["script"] == latin, languages, shown["script"])].T
                 good = (
                     (shown["chars_per_token"] >= low) & (shown["chars_per_token"] <= high)
                     & (shown["fallback_share"] <= fallback) & (shown["token_entropy"] >= entropy)
@@ -194,7 +209,8 @@ def quality_verdicts(
                     names=["doc_id", *counts, "base_failed", "kept", "chars_per_token", "fallback_share", "token_entropy", "script"],
                 )
 
-    rows = documents.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("string"))
+    language = F.col(language_column) if language_column else F.lit(None)
+    rows = documents.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("string"), language.cast("string").alias("language"))
     return rows.mapInArrow(
         judge, f"doc_id {rows.schema[0].dataType.simpleString()}, " + "".join(f"{c} bigint, " for c in counts)
         + "base_failed boolean, kept boolean, chars_per_token double, fallback_share double, token_entropy double, script string",

@@ -181,6 +181,16 @@ def test_quality_counts(spark):
     assert quality_rules.quality_verdicts(odd_documents(spark), tokenizer("piece_bpe_32k.model")).count() == len(ODD_TEXTS) + 2
 
 
+def test_quality_bands_by_language(spark, data_root):
+    """On labelled documents that the bands were not set from: most junk goes, hardly any good text."""
+    labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet").select("doc_id", "quality")
+    docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet").join(labels, "doc_id", "left_semi")
+    found = quality_rules.quality_verdicts(docs, tokenizer("piece_bpe_32k.model"), language_column="lang").where("not base_failed")
+    rows = found.join(labels, "doc_id").select("quality", "kept").collect()
+    junk, good = ([r.kept for r in rows if r.quality == q] for q in (0, 1))
+    assert sum(junk) < 0.25 * len(junk) and sum(good) > 0.98 * len(good)
+
+
 def test_language_held_out_accuracy(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     model = language_id.train_language_model(docs.where(~language_id.held_out()))
