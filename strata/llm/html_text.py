@@ -73,10 +73,16 @@ LABELLED_BLOCKS = """
 25 0.9 50 0.0 20 0.9 0 0 0
 """
 
-_RAW = "script|style|noscript|template|title|textarea|select|svg|math|iframe|object|canvas|button"
+#: Elements without text of the page. Browsers read the first kind to its end tag or the page's end, whatever stands there.
+_RAW = "script|style|title|textarea|iframe"
+_OTHER = "noscript|template|select|svg|math|object|canvas|button"
+_ATTRIBUTES = r"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+"""
+_INSIDE = r"[^<]++|<(?!/?\2\b)"
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({_RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[/!?a-zA-Z][^>]*(?:>|\Z)""",
+    rf"<!--.*?(?:-->|\Z)|<(?:{_RAW}|{_OTHER})\b{_ATTRIBUTES}(?<=/)>|<({_RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    # One of the second kind may hold others of its name. Without an end tag of its own it is only a tag.
+    rf"|<({_OTHER})\b[^>]*>(?:{_INSIDE}|<\2\b[^>]*>(?:{_INSIDE})*+</\2\s*>)*+</\2\s*>"
+    rf"|<(/?)([a-zA-Z][^\s/>]*)({_ATTRIBUTES})>|<[/!?a-zA-Z][^>]*(?:>|\Z)",
     re.S | re.I,
 )
 _ATTRIBUTE = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -91,6 +97,8 @@ _BOILERPLATE_NAMES = set(
     "consent notice alert popup modal newsletter subscribe signup menu nav navbar navigation breadcrumb breadcrumbs sidebar widget "
     "footer masthead share sharing social related recommended pagination pager login search complementary contentinfo".split()
 )
+#: Class words that name the main text. Beside them, compounds such as ``right-sidebar`` tell of the layout.
+_TEXT_NAMES = {"content", "main", "article", "post", "entry"}
 
 
 @dataclass
@@ -100,22 +108,38 @@ class Block:
     links: float
     marked: bool
     article: bool
+    #: Containers named as boilerplate around the block's article, the article included.
+    around: int
+
+
+def _named_boilerplate(attributes: str) -> bool:
+    words = {w for x in _ATTRIBUTE.findall(attributes) for w in "".join(x).lower().split()}
+    names = words if words & _TEXT_NAMES else {part for w in words for part in re.split(r"[^a-z]+", w)}
+    return bool(names & _BOILERPLATE_NAMES)
 
 
 def text_blocks(page: str) -> list[Block]:
-    """The page's text blocks in order. Scripts, styles, comments and form fields hold no text."""
+    """The page's text blocks in order. Scripts, styles, comments and form fields hold no text.
+
+    A boilerplate tag marks all blocks inside, and so does a name inside an article. Names around
+    an article mark it only if more of them stand there than around the page's longest article block:
+    those may describe the page's layout, further ones a list of comments or of other articles.
+    """
     blocks: list[Block] = []
     parts: list[str] = []
-    open_tags: list[tuple[str, bool]] = []
+    open_tags: list[tuple[str, bool, bool]] = []  # name, boilerplate by its tag, boilerplate by its names
     linked, in_link, own = 0, False, False
 
     def close() -> None:
         nonlocal linked, own
         words = html.unescape("".join(parts)).split()
         if words:
+            tags = [t for t, _, _ in open_tags]
+            article = next((len(tags) - tags[::-1].index(t) for t in ("article", "main") if t in tags), 0)
             blocks.append(Block(
                 " ".join(words), len(words), min(1.0, linked / len(words)),
-                own or any(m for _, m in open_tags), any(t in ("article", "main") for t, _ in open_tags),
+                own or any(m for _, m, _ in open_tags) or any(n for _, _, n in open_tags[article:]),
+                article > 0, sum(n for _, _, n in open_tags[:article]),
             ))
         parts.clear()
         linked, own = 0, False
@@ -130,29 +154,31 @@ def text_blocks(page: str) -> list[Block]:
     for m in _TOKEN.finditer(page):
         add(page[at : m.start()])
         at = m.end()
-        name = (m[3] or "").lower()
+        name = (m[4] or "").lower()
         if name == "a":
-            in_link = not m[2]
+            in_link = not m[3]
         elif name == "br":
             parts.append(" ")
         elif name in _BLOCKS:
             close()
-            if m[2]:
+            if m[3]:
                 in_link = False
-                if any(t == name for t, _ in open_tags):
+                if any(t == name for t, _, _ in open_tags):
                     while open_tags.pop()[0] != name:
                         pass
             else:
-                names = {w for x in _ATTRIBUTE.findall(m[4]) for w in re.split(r"[^a-z]+", "".join(x).lower())} if m[4] else set()
-                marked = name in _BOILERPLATE_TAGS or bool(names & _BOILERPLATE_NAMES)
+                named, marked = bool(m[5]) and _named_boilerplate(m[5]), name in _BOILERPLATE_TAGS
                 if name == "header":  # an article's own header holds its title
-                    marked |= not any(t == "article" for t, _ in open_tags)
+                    marked |= not any(t == "article" for t, _, _ in open_tags)
                 if name in _CONTAINERS:
-                    open_tags.append((name, marked))
+                    open_tags.append((name, marked, named))
                 else:
-                    own = marked
+                    own = marked or named
     add(page[at:])
     close()
+    longest = max((b for b in blocks if b.article and not b.marked), key=lambda b: b.words, default=None)
+    for b in blocks:
+        b.marked |= longest is not None and b.around > longest.around
     return blocks
 
 

@@ -229,6 +229,22 @@ def test_main_text():
     assert html_text.main_text(None) == html_text.main_text("<nav>") == ""
 
 
+def test_main_text_keeps_whole_articles():
+    text = " ".join(["This article has enough words to be read as the main text of its page, and then some more."] * 4)
+    for page in (
+        f'<div class="content right-sidebar"><article><p>{text}</article></div>',
+        f'<div class="content right-sidebar"><p>{text}</div>',
+        f'<main class="search-results"><p>{text}</main>',
+        f'<main><div class="has-sidebar"><article><p>{text}</article></div></main>',
+        f'<article><svg class="x"/><p>{text}</p><svg><path/></svg></article>',
+        f'<article><button>\n<p>{text}</p><button>Share</button></article>',
+        f'<article><svg><svg>a</svg>b</svg><p>{text}</article><script>var unclosed',
+        f'<main><article><p>{text}</article><div class="comments"><article><p>Nice one, thanks</article></div></main>',
+    ):
+        assert html_text.main_text(page) == text, page
+    assert html_text.main_text(f"<aside><article><p>{text}</article></aside>") == ""
+
+
 def test_url_rules(spark):
     urls = ["http://A.net/x", "https://m.example.net/en/1?page=2", "http://x.example.com/fr/3?page=2#t", "notnet/", None, "http://bnet/", "s://org"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string")
