@@ -34,13 +34,17 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def warc_record(page_id: int, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
-    """One gzip member: a response, or a revisit record with the response's headers alone."""
+def warc_record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
+    """One gzip member: a response, or a revisit record with the response's headers alone.
+
+    A page without an id gets a random UUID as the record's id.
+    """
+    name = uuid.uuid4().urn if page_id is None else f"urn:page:{page_id}"
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     body = http if refers_to is not None else http + payload
     target = "".join((url or "about:blank").splitlines())
     head = [
-        "WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <urn:page:{page_id}>",
+        "WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <{name}>",
         f"WARC-Target-URI: {target}", f"WARC-Payload-Digest: sha1:{payload_digest(payload)}",
         "Content-Type: application/http; msgtype=response", f"Content-Length: {len(body)}",
     ]
@@ -58,8 +62,9 @@ def parse_warc_record(raw: bytes) -> tuple[dict[str, str], dict[str, str], bytes
     return fields, {k.lower(): v for k, _, v in (x.partition(": ") for x in http.decode("latin-1").split("\r\n")[1:])}, payload
 
 
-def _page(name: str) -> int:
-    return int(name.removeprefix("<urn:page:").removesuffix(">"))
+def _page(name: str) -> int | None:
+    """The page's id in a record's id, or null if that is a UUID."""
+    return int(name.removeprefix("<urn:page:").removesuffix(">")) if name.startswith("<urn:page:") else None
 
 
 def zip_members(read: Callable[[int, int], bytes], size: int) -> dict[str, tuple[int, int]]:
@@ -195,10 +200,10 @@ def archive_pages(
 
     Of pages with equal payloads of at least ``least_bytes`` bytes, that with the smallest id
     is stored and the others are revisit records. A null html is an empty payload. Rows
-    without an id can't be named by a record and are left out; rows that share an id and a
+    without an id are stored whole and come back without one; rows that share an id and a
     payload are all stored alike. Without a ``folder``, a scratch folder holds the packages.
     """
-    rows = pages.where(F.col(id_column).isNotNull()).select(
+    rows = pages.select(
         F.col(id_column).cast("bigint").alias("page_id"), F.col(url_column).cast("string").alias("url"),
         F.coalesce(F.col(html_column).cast("string"), F.lit("")).alias("html"),
     )

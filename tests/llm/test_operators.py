@@ -210,6 +210,12 @@ def test_packages_round_trip(spark):
     assert rows[3].payload_digest == "3I42H3S6NNFQ2MSVX7XZKYAYSCX5QBYJ"
 
 
+def test_packages_hold_pages_without_an_id(spark):
+    pages = spark.createDataFrame([(1, "u", "a"), (None, "v", "a"), (None, "w", "bc"), (4, "x", "a")], "page_id bigint, url string, html string")
+    rows = [(r.page_id, r.payload_bytes, r.record_type, r.refers_to) for r in web_archives.archive_pages(pages).collect()]
+    assert sorted(rows, key=str) == [(1, 1, "response", None), (4, 1, "revisit", 1), (None, 1, "response", None), (None, 2, "response", None)]
+
+
 def test_zip_directory_with_wide_fields():
     out = io.BytesIO()
     with zipfile.ZipFile(web_archives._Sink(out), "w") as z:
