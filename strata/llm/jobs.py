@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import language_id, neighbours, ngram_join, packing, quality_rules, sentence_pieces, token_files, url_rules, web_archives
+from strata.llm import language_id, neighbours, ngram_join, packing, quality_rules, rank_bpe, sentence_pieces, token_files, url_rules, web_archives
 from strata.llm.html_text import extract_main_text
 
 #: Hosts and paths with a decision of their own; the longest that fits a URL holds.
@@ -86,3 +86,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language_id.train_language_model(documents.where(~language_id.held_out()))
     found = language_id.predict_language(documents, model)
     return found.select("doc_id", language_id.held_out().alias("held_out"), F.col("lang_pred"), "score")
+
+
+def rank_bpe_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document with a public table of merge ranks, decode the ids, and describe both."""
+    return rank_bpe.round_trip(_read(spark, folder, "documents"), tokenizer_file("byte_bpe_multi_50k.tiktoken"))
