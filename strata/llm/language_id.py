@@ -94,9 +94,11 @@ def predict_language(
 
     Whole texts are scored. A null text, one without a letter, or a model without labels
     gives ``und`` with score 0. Equal texts get equal results, and ties go to the label that
-    comes first. The columns in ``keep`` must not be named lang_pred or score.
+    comes first. The columns in ``keep`` must not be named lang_pred or score. If the text is
+    the last of them, it goes to Python once only.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
+    kept = len(keep)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = shared.value
@@ -122,13 +124,15 @@ def predict_language(
                     picked += [UNDETERMINED] * (last - first)
                     sure += [0.0] * (last - first)
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.array(picked, pa.string()), pa.array(sure, pa.float64())],
-                names=[*batch.schema.names[:-1], "lang_pred", "score"],
+                [*batch.columns[:kept], pa.array(picked, pa.string()), pa.array(sure, pa.float64())],
+                names=[*keep, "lang_pred", "score"],
             )
 
-    rows = documents.select(*keep, F.col(text_column).cast("string").alias("__text"))
-    kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[:-1])
-    return rows.mapInArrow(score, f"{kept}, lang_pred string, score double")
+    rows = documents.select(*keep)
+    columns = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in rows.schema.fields)
+    if keep[-1:] != (text_column,):
+        rows = documents.select(*keep, F.col(text_column).cast("string").alias("__text"))
+    return rows.mapInArrow(score, f"{columns}lang_pred string, score double")
 
 
 def held_out(id_column: str = "doc_id"):

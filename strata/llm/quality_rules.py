@@ -167,7 +167,7 @@ def _fertility(data: np.ndarray, offsets: np.ndarray, chars: np.ndarray, model:
 def quality_verdicts(
     documents: DataFrame, model: str, bands: dict[str, Band] = BANDS, least_words: int = 20, most_repeated: int = 30,
     id_column: str = "doc_id", text_column: str = "text", language_column: str | None = None,
-    language_bands: dict[str, Band] = LANGUAGE_BANDS,
+    language_bands: dict[str, Band] = LANGUAGE_BANDS, with_text: bool = False,
 ) -> DataFrame:
     """One row per document: its surface counts, base_failed, kept, and what the tokenizer shows.
 
@@ -177,7 +177,7 @@ def quality_verdicts(
     names if the text is in Latin script, else (also for other languages) of the script. A null or empty text has
     zeros and fails. Equal rows get equal results; an empty table gives an empty table; other
     columns are ignored. The id column comes out as doc_id and may be of any type, also a
-    struct of all columns.
+    struct of other columns. ``with_text`` adds the text as the last column.
     """
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     limits = [OTHER_BAND, *(bands.get(name, OTHER_BAND) for name in SCRIPTS)]
@@ -205,13 +205,13 @@ def quality_verdicts(
                     [batch.column(0)[first:last], *(pa.array(found[c].astype(np.int64)) for c in counts),
                      pa.array(failed), pa.array(~failed & good),
                      *(pa.array(shown[c]) for c in ("chars_per_token", "fallback_share", "token_entropy")),
-                     pa.array([names[k] for k in shown["script"].tolist()], pa.string())],
-                    names=["doc_id", *counts, "base_failed", "kept", "chars_per_token", "fallback_share", "token_entropy", "script"],
+                     pa.array([names[k] for k in shown["script"].tolist()], pa.string()), *[batch.column(1)[first:last]] * with_text],
+                    names=["doc_id", *counts, "base_failed", "kept", "chars_per_token", "fallback_share", "token_entropy", "script", *["text"] * with_text],
                 )
 
     language = F.col(language_column) if language_column else F.lit(None)
     rows = documents.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("string"), language.cast("string").alias("language"))
     return rows.mapInArrow(
         judge, f"doc_id {rows.schema[0].dataType.simpleString()}, " + "".join(f"{c} bigint, " for c in counts)
-        + "base_failed boolean, kept boolean, chars_per_token double, fallback_share double, token_entropy double, script string",
+        + "base_failed boolean, kept boolean, chars_per_token double, fallback_share double, token_entropy double, script string" + ", text string" * with_text,
     )
