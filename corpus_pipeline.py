@@ -6,7 +6,7 @@ kept. All but the last return the columns they were given.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm import language_id, ngram_join, packing, quality_rules
@@ -14,29 +14,50 @@ from strata.llm.jobs import tokenizer_file
 from strata.llm.scratch import materialize, small_side
 
 
+def _others(docs: DataFrame) -> Column:
+    """All columns but the text, as one: a text goes to Python once, and no name clashes with a result's."""
+    return F.struct(F.lit(0).alias("text"), *(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("row")
+
+
+def _restored(rows: DataFrame, row: str, docs: DataFrame) -> DataFrame:
+    return rows.select(*(F.col("text") if c == "text" else F.col(f"{row}.`{c}`") for c in docs.columns))
+
+
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without letters, and those whose language stays open."""
+    """Drop documents without letters (null and empty texts too), and those whose language stays open.
+
+    Ids play no part: rows with a null or shared id, and repeated rows, are judged one by one.
+    """
     model = language_id.train_language_model(docs)
-    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), "text")
-    return language_id.predict_language(rows, model, keep=("row",)).where("lang_pred != 'und' and score >= 0.5").select("row.*")
+    found = language_id.predict_language(docs.select(_others(docs), "text"), model, keep=("row", "text"))
+    return _restored(found.where("lang_pred != 'und' and score >= 0.5"), "row", docs)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop short and repetitive documents, and text that a public tokenizer finds odd."""
-    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), "text", "lang")
-    verdicts = quality_rules.quality_verdicts(rows, tokenizer_file("piece_bpe_32k.model"), id_column="row", language_column="lang")
-    return verdicts.where("kept").select("doc_id.*")
+    """Drop short and repetitive documents, and text that a public tokenizer finds odd.
+
+    Null and empty texts go. Rows with a null or shared id, and repeated rows, are judged one by one.
+    """
+    rows = docs.select(_others(docs), "text", "lang")
+    model = tokenizer_file("piece_bpe_32k.model")
+    verdicts = quality_rules.quality_verdicts(rows, model, id_column="row", language_column="lang", with_text=True)
+    return _restored(verdicts.where("kept"), "doc_id", docs)
 
 
 def no_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of near copies (5-word runs, similarity 0.8), keep the document with the smallest id."""
-    found = materialize(ngram_join.near_duplicate_components(docs, size=5, percent=80), "components")
-    copies = materialize(found.where("doc_id != component_id").select("doc_id").distinct(), "copies")
-    repeated = found.groupBy("doc_id").count().where("count > 1").select("doc_id")
-    kept = docs.join(small_side(copies), "doc_id", "left_anti").select(*docs.columns)
-    repeated = small_side(materialize(repeated, "repeated-ids"))
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select(*docs.columns)
+    """Of each group of near copies (5-word runs, similarity 0.8), keep one document.
+
+    Rows are told apart by a hash of id and text. So a clean text stays if its id is also that of
+    a copy, copies without an id go, and of rows with equal id and text one stays.
+    """
+    key = F.xxhash64("doc_id", "text")
+    found = ngram_join.near_duplicate_components(docs.select(key.alias("doc_id"), "text"), size=5, percent=80)
+    found = materialize(found.select(F.col("doc_id").alias("key"), "component_id"), "components")
+    copies = small_side(materialize(found.where("key != component_id").select("key").distinct(), "copies"))
+    repeated = small_side(materialize(found.groupBy("key").count().where("count > 1").select("key"), "repeated-rows"))
+    rows = docs.select(key.alias("key"), F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")).join(copies, "key", "left_anti")
+    once = rows.join(repeated, "key", "left_semi").dropDuplicates(["key"])
+    return rows.join(repeated, "key", "left_anti").unionByName(once).select("row.*")
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
