@@ -35,7 +35,7 @@ from strata.session import workspace_for
 from strata.sources import landing
 from strata.sources.tables import ENTITIES, if_present, load_bronze, read_table
 from strata.sources.warehouse import Warehouse
-from strata.streaming import ingest
+from strata.streaming import ingest, pipeline_trigger
 
 CTX = RunContext()
 
@@ -653,3 +653,12 @@ def appended_order_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     return ingest.deliver_rows(
         spark, sf_dir, "bronze_orders.parquet", "orders", f"{base}/delivered/orders", f"{base}/checkpoints/delivered_orders"
     )
+
+
+def change_triggered_runs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Take the load batches not yet taken, one gated refresh each; the steps of all runs so far."""
+    base = f"{workspace_for(spark, sf_dir)}/load-batches"
+    wh = Warehouse(spark, f"{base}/warehouse")
+    rows = pipeline_trigger.load_batch_stream(spark, sf_dir)
+    pipeline_trigger.run_load_batches(wh, rows, f"{base}/bronze", f"{base}/checkpoint", CTX).awaitTermination()
+    return pipeline_trigger.load_batch_runs(wh)

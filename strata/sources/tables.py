@@ -86,6 +86,10 @@ INPUT_SCHEMAS = {
 }
 
 
+#: Every column of any feed, with its type; a name has the same type in all feeds.
+ALL_COLUMNS = {name: dtype for columns in BRONZE_COLUMNS.values() for name, dtype in columns}
+
+
 def ddl(entity: str) -> str:
     """The Bronze schema of a feed as a DDL string."""
     return ", ".join(f"{name} {dtype}" for name, dtype in BRONZE_COLUMNS[entity])
