@@ -29,12 +29,10 @@ def change_feed(old: DataFrame | None, new: DataFrame, key: str = "order_id") ->
         F.abs("_net").alias("_count"),
     )
     feed = expand_counts(surplus, "_count").drop("_copy")
-    both = (
-        feed.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg((F.bool_or(F.col("action") == "INSERT") & F.bool_or(F.col("action") == "DELETE")).alias("_both"))
-    )
-    out = feed.join(both, key, "left")
+    # Keys are compared as structs, which are never NULL: no filter then reaches the scans of this side
+    # only, and both sides read the one difference.
+    both = net.groupBy(F.struct(key).alias("_key")).agg((F.bool_or(F.col("_net") > 0) & F.bool_or(F.col("_net") < 0)).alias("_both"))
+    out = feed.join(both, F.struct(feed[key]) == both["_key"], "left")
     return out.select(
         "action",
         (F.col(key).isNotNull() & F.coalesce("_both", F.lit(False))).alias("is_update"),

@@ -99,9 +99,14 @@ def duplicate_key_values(df: DataFrame, key: str) -> DataFrame:
     )
 
 
-def duplicated_key_count(df: DataFrame, key: str, alias: str) -> DataFrame:
-    """One row: how many distinct key values (NULL as one) occur more than once."""
-    return duplicate_key_values(df, key).agg(F.count(F.lit(1)).alias(alias))
+def key_summary(df: DataFrame, key: str, required: list[str], name: str) -> DataFrame:
+    """One row from one grouping by ``key``: all rows (``n_<name>``), those with a NULL in a required
+    column (``null_<name>``), and key values, NULL as one, found more than once (``dup_<name>``)."""
+    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"), null_count(required).alias("_nulls"))
+    return per_key.agg(
+        F.coalesce(F.sum("_rows"), F.lit(0)).alias(f"n_{name}"), F.coalesce(F.sum("_nulls"), F.lit(0)).alias(f"null_{name}"),
+        F.count_if(F.col("_rows") > 1).alias(f"dup_{name}"),
+    )
 
 
 def orphan_rows(

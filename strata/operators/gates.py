@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators.checks import (
+    BRONZE_KEYS,
     check_rows,
-    duplicated_key_count,
+    key_summary,
     null_count,
     one_row,
     orphan_count,
@@ -45,13 +46,10 @@ def _empty_count(names: list[str]) -> F.Column:
 
 def gate_bronze(bronze: dict[str, DataFrame]) -> DataFrame:
     """Gate 1: NULL keys, empty feeds and duplicated keys in Bronze."""
-    counts = [row_count(df, f"n_{t}") for t, df in bronze.items()]
-    frames = counts + [
-        bronze["orders"].agg(null_count(["order_id", "customer_id"]).alias("null_orders")),
-        bronze["customers"].agg(null_count(["customer_id", "email"]).alias("null_customers")),
-        duplicated_key_count(bronze["orders"], "order_id", "dup_orders"),
-        duplicated_key_count(bronze["customers"], "customer_id", "dup_customers"),
-        duplicated_key_count(bronze["products"], "product_id", "dup_products"),
+    required = {"orders": ["order_id", "customer_id"], "customers": ["customer_id", "email"], "products": ["product_id"]}
+    frames = [
+        key_summary(df, BRONZE_KEYS[t], required[t], t) if t in required else row_count(df, f"n_{t}")
+        for t, df in bronze.items()
     ]
     checks = [
         ("null_order_keys", F.col("null_orders")),
@@ -67,11 +65,12 @@ def gate_bronze(bronze: dict[str, DataFrame]) -> DataFrame:
 def gate_silver(silver: dict[str, DataFrame]) -> DataFrame:
     """Gate 2: orphans, NULL order fields, negative totals and empty tables in Silver."""
     o = silver["stg_orders"]
-    frames = [row_count(df, f"n_{t}") for t, df in silver.items()] + [
+    frames = [row_count(df, f"n_{t}") for t, df in silver.items() if t != "stg_orders"] + [
         orphan_count(o, silver["stg_customers"], "customer_id", "customer_id", "orph_o", with_null=True),
         orphan_count(silver["stg_order_items"], o, "order_id", "order_id", "orph_i", with_null=True),
         orphan_count(silver["stg_payments"], o, "order_id", "order_id", "orph_p", with_null=True),
         o.agg(
+            F.count(F.lit(1)).alias("n_stg_orders"),
             null_count(["order_id", "customer_id", "order_date"]).alias("null_fields"),
             F.count_if(F.col("total_amount") < 0).alias("neg"),
         ),
