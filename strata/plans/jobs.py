@@ -515,11 +515,11 @@ def tag_references(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def tag_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Bring the table properties in line with the current table tags, and return these."""
     a = _assignments(spark, sf_dir)
-    wh = _warehouse(spark, sf_dir)
-    for (schema, table), tags in governance.table_tag_map(a).items():
-        stored = f"{sf_dir}/bronze_{table.lower()}.parquet" if schema == "BRONZE" and table.lower() in ENTITIES else None
-        wh.set_table_properties(schema.lower(), table.lower(), {f"tag.{k}": v for k, v in tags.items()}, stored)
+    tags = {(schema.lower(), table.lower()): found for (schema, table), found in governance.table_tag_map(a).items()}
+    stored = {("bronze", e): f"{sf_dir}/bronze_{e}.parquet" for e in ENTITIES if if_present(lambda: _table(spark, sf_dir, f"bronze_{e}")) is not None}
+    _warehouse(spark, sf_dir).tag_tables(tags, stored)
     return governance.tag_tables(a)
 
 
@@ -628,11 +628,9 @@ def quality_incidents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def order_history(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Publish every version of each order in the feed, and return the table."""
-    wh = _warehouse(spark, sf_dir)
+    """Merge the batches of the feed not yet taken into the history of orders, and return it."""
     states = history.order_states(spark.read.parquet(f"{sf_dir}/feed_orders.parquet"))
-    wh.publish(history.order_versions(states), "silver", "order_history", CTX.run_id)
-    return wh.read("silver", "order_history")
+    return refresh.merge_order_history(_warehouse(spark, sf_dir), states, CTX)
 
 
 def customer_retention(spark: SparkSession, sf_dir: str) -> DataFrame:

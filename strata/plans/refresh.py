@@ -19,7 +19,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from strata.context import RunContext
 from strata.functions import ntz_lit
 from strata.functions.frames import union_all
-from strata.operators import anomalies, gates, gold, governance, profiling, scoring, silver
+from strata.operators import anomalies, gates, gold, governance, history, profiling, scoring, silver
 from strata.sources.tables import ENTITIES, Bronze, if_present
 from strata.sources.warehouse import Warehouse
 
@@ -42,6 +42,8 @@ RUN_SUMMARY_LOG = "pipeline_run_summary"
 METRIC_HISTORY = "metric_results"
 RFM_SNAPSHOT = "customer_rfm_scores"
 GATE_LOG = "gate_runs"
+ORDER_HISTORY = "order_history"
+ORDER_BATCHES = "order_history_batches"
 
 
 def _version(ctx: RunContext) -> str:
@@ -86,6 +88,28 @@ def gold_refresh(
     return _counts_frame(wh.spark, wh.publish_all(frames, "gold", _version(ctx)))
 
 
+def merge_order_history(wh: Warehouse, states: DataFrame, ctx: RunContext) -> DataFrame:
+    """Bring the published order history up to date with ``states``, and return it.
+
+    The rows taken per batch are published together with the history, so a run that stops midway leaves
+    both as they were. Only batches after the last one taken are merged. If an earlier batch has
+    grown since, or rows without a batch number came, the history is built anew from all batches.
+    """
+    tables = wh.read_layer("silver", [ORDER_HISTORY, ORDER_BATCHES])
+    sizes = {r["batch_no"]: r["count"] for r in states.groupBy("batch_no").count().collect()}  # one row per batch
+    taken = {r["batch_no"]: r["count"] for r in tables[ORDER_BATCHES].collect()} if tables else {}
+    if tables and sizes == taken:
+        return tables[ORDER_HISTORY]
+    last = max((b for b in taken if b is not None), default=None)
+    if last is not None and {b: n for b, n in sizes.items() if b is None or b <= last} == taken:
+        versions = history.merge_order_states(tables[ORDER_HISTORY], states.where(F.col("batch_no") > last))
+    else:
+        versions = history.order_versions(states)
+    batches = wh.spark.createDataFrame(list(sizes.items()), "batch_no bigint, count bigint").coalesce(1)
+    wh.publish_all({ORDER_HISTORY: versions, ORDER_BATCHES: batches}, "silver", _version(ctx))
+    return wh.read("silver", ORDER_HISTORY)
+
+
 def profile_bronze(wh: Warehouse, bronze: Bronze, ctx: RunContext) -> DataFrame:
     """Profile the Bronze tables, append to the profile log, return this run's rows."""
     tables = {name.upper(): df for name, df in bronze.tables().items()}

@@ -5,8 +5,8 @@ publish writes a new version folder ``<root>/<layer>/<table>/v=<version>``; only
 every table of a refresh has committed is one set of rows appended to the manifest
 ``<root>/_manifest``. Readers resolve a table through the manifest's newest row, so
 they see the previous versions or the new ones, never a partial write. Catalog tables
-(``<layer>.<table>``) can be pointed at the current version and carry table tags as
-table properties.
+can be pointed at the current version and carry table tags as table properties. Their
+database is named by the layer and the root folder, so that warehouses keep apart.
 
 Logs (profiles, anomalies, run summaries, metric results) are partitioned by run, and
 a run rewrites only its own partition: retrying a run replaces its rows, a new run
@@ -15,6 +15,7 @@ adds rows, earlier runs stay.
 
 from __future__ import annotations
 
+import hashlib
 import re
 import uuid
 from concurrent.futures import ThreadPoolExecutor
@@ -25,7 +26,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 MANIFEST = "_manifest"
-PROPERTIES = "_table_properties"
+#: Layer and table that hold the wanted table tags, and what their properties' names begin with.
+TAGS = ("governance", "table_tags")
+TAG_PREFIX = "tag."
 RUN_COLUMN = "_run"
 
 
@@ -33,6 +36,11 @@ def _safe(name: str) -> str:
     return re.sub(r"[^A-Za-z0-9_.-]", "_", name)
 
 
+def _quoted(text: str) -> str:
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"
+
+
 class Warehouse:
     """Bronze, Silver and Gold tables and run logs under one root folder."""
 
@@ -75,10 +83,15 @@ class Warehouse:
             .write.mode("append")
             .parquet(f"{self.root}/{MANIFEST}")
         )
+        if entries[0][0] == TAGS[0]:
+            return
+        wanted = self.table_tags()
         for layer, name, _, path, _ in entries:
-            # A table that the catalog knows keeps its properties and shows the new version.
-            if self.register or self.spark.catalog.tableExists(f"{_safe(layer)}.{name}"):
+            # A table that the catalog knows keeps its other properties and shows the new version.
+            tags = wanted.get((layer, name), {})
+            if self.register or tags or self.spark.catalog.tableExists(self.catalog_name(layer, name)):
                 self._point_catalog(layer, name, path)
+                self._reconcile_tags(layer, name, tags)
 
     def publish_all(
         self, frames: dict[str, DataFrame], layer: str, version: str, parallel: int = 4
@@ -139,35 +152,66 @@ class Warehouse:
         paths = self.current_paths(layer)
         return {n: self.spark.read.parquet(paths[n]) for n in names if n in paths}
 
+    # Catalog ------------------------------------------------------------------------
+
+    def database(self, layer: str) -> str:
+        return f"{_safe(layer)}_{hashlib.sha1(self.root.encode()).hexdigest()[:8]}"
+
+    def catalog_name(self, layer: str, name: str) -> str:
+        """The catalog's name for a table of this warehouse."""
+        return f"`{self.database(layer)}`.`{name}`"
+
     def _point_catalog(self, layer: str, name: str, path: str) -> None:
-        db = _safe(layer)
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
-        if self.spark.catalog.tableExists(f"{db}.{name}"):
-            self.spark.sql(f"ALTER TABLE {db}.{name} SET LOCATION '{path}'")
-            self.spark.sql(f"REFRESH TABLE {db}.{name}")
+        table = self.catalog_name(layer, name)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database(layer)}`")
+        if self.spark.catalog.tableExists(table):
+            self.spark.sql(f"ALTER TABLE {table} SET LOCATION {_quoted(path)}")
+            self.spark.sql(f"REFRESH TABLE {table}")
         else:
-            self.spark.sql(f"CREATE TABLE {db}.{name} USING parquet LOCATION '{path}'")
-
-    def set_table_properties(self, layer: str, name: str, props: dict[str, str], stored: str | None = None) -> None:
-        """Set table properties on the catalog table of the current version (re-setting
-        equal values changes nothing), or of the files at ``stored``, for tables kept
-        outside the warehouse. Tables never published are skipped."""
-        db = _safe(layer)
-        if not props:
-            return
-        path = stored or self.current_path(layer, name)
-        if path is None:
-            return
-        self._point_catalog(layer, name, path)
-        kv = ", ".join(f"'{k}' = '{v}'" for k, v in sorted(props.items()))
-        self.spark.sql(f"ALTER TABLE {db}.{name} SET TBLPROPERTIES ({kv})")
+            self.spark.sql(f"CREATE TABLE {table} USING parquet LOCATION {_quoted(path)}")
 
     def table_properties(self, layer: str, name: str) -> dict[str, str]:
-        db = _safe(layer)
-        if not self.spark.catalog.tableExists(f"{db}.{name}"):
+        table = self.catalog_name(layer, name)
+        if not self.spark.catalog.tableExists(table):
             return {}
-        rows = self.spark.sql(f"SHOW TBLPROPERTIES {db}.{name}").collect()
-        return {r["key"]: r["value"] for r in rows}
+        return {r["key"]: r["value"] for r in self.spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
+
+    def table_tags(self) -> dict[tuple[str, str], dict[str, str]]:
+        """The wanted tags of each (layer, table), as last given to ``tag_tables``."""
+        stored = self.read(*TAGS)
+        wanted: dict[tuple[str, str], dict[str, str]] = {}
+        for r in stored.collect() if stored is not None else []:
+            wanted.setdefault((r["layer"], r["table_name"]), {})[r["tag_name"]] = r["tag_value"]
+        return wanted
+
+    def _reconcile_tags(self, layer: str, name: str, wanted: dict[str, str]) -> None:
+        """Make the table's tag properties equal ``wanted``; equal ones and other properties stay."""
+        table = self.catalog_name(layer, name)
+        new = {TAG_PREFIX + k: v for k, v in wanted.items()}
+        present = {k: v for k, v in self.table_properties(layer, name).items() if k.startswith(TAG_PREFIX)}
+        changed = ", ".join(f"{_quoted(k)} = {_quoted(v)}" for k, v in sorted(new.items()) if present.get(k) != v)
+        gone = ", ".join(_quoted(k) for k in sorted(present.keys() - new.keys()))
+        if changed:
+            self.spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ({changed})")
+        if gone:
+            self.spark.sql(f"ALTER TABLE {table} UNSET TBLPROPERTIES IF EXISTS ({gone})")
+
+    def tag_tables(self, tags: dict[tuple[str, str], dict[str, str]], stored: dict[tuple[str, str], str] | None = None) -> None:
+        """Give each (layer, table) exactly these tags, as table properties.
+
+        A table that isn't published yet gets its tags with its first version, and one that is no
+        longer named loses them. ``stored`` names the files of tables kept outside the warehouse.
+        Applying the same tags again changes nothing.
+        """
+        before = self.table_tags()
+        if tags != before:
+            rows = [(*table, k, v) for table, pairs in sorted(tags.items()) for k, v in sorted(pairs.items())]
+            frame = self.spark.createDataFrame(rows, "layer string, table_name string, tag_name string, tag_value string")
+            self.publish(frame.coalesce(1), *TAGS, uuid.uuid4().hex)
+        paths = {(layer, n): p for layer in {t[0] for t in [*tags, *before]} for n, p in self.current_paths(layer).items()} | (stored or {})
+        for table in sorted((tags.keys() | before.keys()) & paths.keys()):
+            self._point_catalog(*table, paths[table])
+            self._reconcile_tags(*table, tags.get(table, {}))
 
     # Logs -----------------------------------------------------------------------------
 

@@ -5,8 +5,11 @@ from __future__ import annotations
 from datetime import date, datetime
 from decimal import Decimal
 
+from strata.context import RunContext
 from strata.operators.history import merge_order_states, null_hotspots, order_states, order_versions, quality_incidents, row_history
 from strata.operators.reports import customer_retention
+from strata.plans.refresh import merge_order_history
+from strata.sources.warehouse import Warehouse
 
 
 def test_row_change_skips_unreadable_runs(spark):
@@ -60,6 +63,23 @@ def test_order_versions_and_merging_by_batch(spark):
     assert sorted(map(tuple, merged.collect())) == at_once
 
 
+def test_published_order_history_takes_new_batches_late_rows_and_nothing_twice(spark, scratch):
+    sent = [(1, "NEW", 1), (2, "NEW", 1), (1, "PAID", 2), (2, "NEW", 2), (1, "NEW", 3), (3, "PAID", 3), (2, "PAID", None)]
+    states = spark.createDataFrame(
+        [(o, 7, None, s, "web", Decimal("1.00"), b) for o, s, b in sent],
+        "order_id bigint, customer_id bigint, order_date date, status string, channel string, total_amount decimal(12,2), batch_no bigint",
+    )
+    wh, ctx = Warehouse(spark, scratch), RunContext()
+    late = (states.batch_no == 2) & (states.order_id == 1)
+    for part in ("batch_no = 1", "batch_no < 3", ~late & states.batch_no.isNotNull(), states.batch_no.isNotNull(), "true"):
+        rows = states.where(part)
+        expected = sorted(map(str, order_versions(rows).collect()))
+        assert sorted(map(str, merge_order_history(wh, rows, ctx).collect())) == expected
+    path = wh.current_path("silver", "order_history")
+    merge_order_history(wh, states, ctx)
+    assert wh.current_path("silver", "order_history") == path
+
+
 def test_retention_by_first_order_month(spark):
     rows = [(1, 10, date(2023, 12, 5)), (1, 11, date(2024, 2, 1)), (1, 11, date(2024, 2, 1)), (2, 12, date(2023, 12, 31)), (3, 13, date(2024, 2, 9)), (3, 14, None)]
     orders = spark.createDataFrame([(c, o, t, Decimal("2.50")) for c, o, t in rows], "customer_id bigint, order_id bigint, order_date date, total_amount decimal(12,2)")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from strata.plans import jobs
+from strata.session import workspace_for
 from strata.sources.tables import ENTITIES
 from strata.sources.warehouse import Warehouse
 
@@ -24,15 +25,29 @@ def test_stored_feeds_carry_their_table_tags(spark, data_root):
     folder = f"{data_root}/sf0.001"
     tags = [r for r in jobs.tag_tables(spark, folder).collect() if (r.object_schema, r.object_name) == ("BRONZE", "ORDERS")]
     assert tags
-    found = Warehouse(spark, folder).table_properties("bronze", "orders")
+    wh = Warehouse(spark, workspace_for(spark, folder))
+    found = wh.table_properties("bronze", "orders")
     assert {f"tag.{r.tag_name}": r.tag_value for r in tags}.items() <= found.items()
-    assert spark.table("bronze.orders").count() == jobs.read_table(spark, folder, "bronze_orders").count()
+    assert spark.table(wh.catalog_name("bronze", "orders")).count() == jobs.read_table(spark, folder, "bronze_orders").count()
 
 
-def test_tags_stay_when_a_new_version_is_published(spark, scratch):
-    wh = Warehouse(spark, scratch)
+def test_tags_follow_the_wanted_ones_on_every_publication(spark, scratch):
+    wh, other = Warehouse(spark, f"{scratch}/a"), Warehouse(spark, f"{scratch}/b")
     wh.publish(spark.range(2), "silver", "tagged_rows", "a")
-    wh.set_table_properties("silver", "tagged_rows", {"tag.OWNER": "sales"})
+    wh.tag_tables({("silver", "tagged_rows"): {"OWNER": "sales", "NOTE": "it's \\ new"}, ("gold", "later"): {"OWNER": "finance"}})
+
+    def tags(layer: str, table: str) -> dict[str, str]:
+        return {k: v for k, v in wh.table_properties(layer, table).items() if k.startswith("tag.")}
+
+    assert tags("silver", "tagged_rows") == {"tag.OWNER": "sales", "tag.NOTE": "it's \\ new"}
+    assert tags("gold", "later") == {}
     wh.publish(spark.range(5), "silver", "tagged_rows", "b")
-    assert spark.table("silver.tagged_rows").count() == 5
-    assert wh.table_properties("silver", "tagged_rows")["tag.OWNER"] == "sales"
+    wh.publish(spark.range(3), "gold", "later", "b")
+    other.publish(spark.range(9), "silver", "tagged_rows", "a")
+    assert spark.table(wh.catalog_name("silver", "tagged_rows")).count() == 5
+    assert tags("silver", "tagged_rows")["tag.OWNER"] == "sales" and tags("gold", "later") == {"tag.OWNER": "finance"}
+    for _ in range(2):
+        wh.tag_tables({("silver", "tagged_rows"): {"OWNER": "support"}})
+        assert tags("silver", "tagged_rows") == {"tag.OWNER": "support"} and tags("gold", "later") == {}
+    wh.tag_tables({})
+    assert tags("silver", "tagged_rows") == {}

@@ -1,9 +1,10 @@
-"""Rows delivered from file and folder tables, and logs of runs without rows."""
+"""Rows delivered from file and folder tables, column tags of streamed feeds, the change feed's scans, and logs of runs without rows."""
 
 from __future__ import annotations
 
+from strata.operators.changes import change_feed
 from strata.sources.warehouse import Warehouse
-from strata.streaming.ingest import deliver_rows
+from strata.streaming.ingest import deliver_rows, run_ingest
 
 ORDERS = "order_id bigint, customer_id bigint, order_date date, status string, sales_channel string, total_amount decimal(12,2)"
 
@@ -33,3 +34,23 @@ def test_log_of_a_run_without_rows(spark, scratch):
     warehouse.append_log(rows, "flags", "run-b")
     warehouse.append_log(rows.where("id < 0"), "flags", "run-b")
     assert warehouse.read_log("flags").count() == 0
+
+
+def test_streamed_feeds_keep_their_column_tags(spark, scratch):
+    spark.createDataFrame([("order_id,customer_id,order_date,status,sales_channel,total_amount",), ("1,2,2024-01-05,NEW,web,3.50",)], "line string").coalesce(
+        1
+    ).write.text(f"{scratch}/landing/orders.csv")
+    land, target = f"{scratch}/landing", f"{scratch}/bronze/orders"
+    tags = {"customer_id": {"PII_TYPE": "ID"}}
+    rows = run_ingest(spark, land, "orders", target, f"{scratch}/checkpoint", tags)
+    assert rows.schema["customer_id"].metadata == {"tags": tags["customer_id"]} and not rows.schema["order_id"].metadata
+
+
+def test_change_feed_reads_each_snapshot_once(spark, scratch):
+    for name, amount in (("old", 1), ("new", 2)):
+        spark.range(50).selectExpr("nullif(id, 7) order_id", f"id % 5 * {amount} amount").write.parquet(f"{scratch}/{name}")
+    feed = change_feed(spark.read.parquet(f"{scratch}/old"), spark.read.parquet(f"{scratch}/new"))
+    rows = feed.collect()
+    assert len(rows) == 80 and sum(r.is_update for r in rows) == 78
+    plan = feed._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("FileScan") == 2 and "ReusedExchange" in plan

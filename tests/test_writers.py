@@ -114,14 +114,6 @@ def test_pii_tags_ride_along_in_column_metadata(spark, scratch, data_root):
         assert fields[column].get("tags") == t
 
 
-def test_table_properties_carry_table_tags(spark, scratch):
-    wh = Warehouse(spark, scratch)
-    refresh.silver_refresh(wh, clean_bronze(spark), CTX)
-    wh.set_table_properties("silver", "stg_orders", {"tag.PIPELINE_LAYER": "SILVER"})
-    wh.set_table_properties("silver", "stg_orders", {"tag.PIPELINE_LAYER": "SILVER"})
-    assert wh.table_properties("silver", "stg_orders").get("tag.PIPELINE_LAYER") == "SILVER"
-
-
 def test_watch_and_refresh_runs_only_on_new_data(spark, scratch):
     from strata.streaming.pipeline_trigger import watch_and_refresh
 
