@@ -18,6 +18,8 @@ from strata.llm.arrow_text import slices, span_hashes, utf8
 
 #: Distinct pieces that one Python worker remembers: about 150 MB. Beyond that it starts anew.
 REMEMBERED = 1_500_000
+#: Bytes of text whose new pieces are learnt together, as each time the table is written anew.
+LEARN_BYTES = 1 << 21
 
 SPACE, LETTER, DIGIT, OTHER = range(4)
 
@@ -125,7 +127,7 @@ class PieceEncoder:
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text, in order; none for a null or empty text."""
         data, offsets = utf8(texts)
-        for first, last in slices(offsets):
+        for first, last in slices(offsets, LEARN_BYTES):
             ids, ends = self.encode_flat(data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first])
             for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True):
                 yield ids[a:b]

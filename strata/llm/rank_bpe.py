@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.arrow_text import slices, span_hashes, utf8
-from strata.llm.bpe import split_points
+from strata.llm.bpe import LEARN_BYTES, split_points
 
 #: Bits of one word of a bitmap.
 WORD = 256
@@ -185,7 +185,7 @@ class RankVocabulary:
 
     def _encode_group(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
         parts, new = [], {}
-        for first, last in slices(offsets):
+        for first, last in slices(offsets, LEARN_BYTES):
             text, borders = data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
             starts = split_points(text, borders)
             ends = np.append(starts[1:], len(text))[: len(starts)]

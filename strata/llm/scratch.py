@@ -17,6 +17,15 @@ from strata.session import checkpoint_root
 #: Most rows of a narrow table (a few numbers per row) that a join may broadcast: about 32 MB.
 BROADCAST_ROWS = 1_000_000
 
+#: Bytes of rows that go to Python at once.
+BATCH_BYTES = 4 << 20
+
+
+def bound_batches(spark: SparkSession, most: int = BATCH_BYTES) -> None:
+    """Have the session send rows to Python in batches of at most ``most`` bytes (one row may be longer).
+    By default a batch holds 10,000 rows of any length."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(most))
+
 
 def new_folder(spark: SparkSession, name: str) -> str:
     """A path for one run's files, which Spark deletes when the session's JVM ends."""
