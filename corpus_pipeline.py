@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from strata.llm import language_id, ngram_join, packing, quality_rules
 from strata.llm.jobs import tokenizer_file
-from strata.llm.scratch import materialize, small_side
+from strata.llm.scratch import bound_batches, materialize, small_side
 
 
 def _others(docs: DataFrame) -> Column:
@@ -28,6 +28,7 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
     Ids play no part: rows with a null or shared id, and repeated rows, are judged one by one.
     """
+    bound_batches(spark)
     model = language_id.train_language_model(docs)
     found = language_id.predict_language(docs.select(_others(docs), "text"), model, keep=("row", "text"))
     return _restored(found.where("lang_pred != 'und' and score >= 0.5"), "row", docs)
@@ -38,6 +39,7 @@ def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
     Null and empty texts go. Rows with a null or shared id, and repeated rows, are judged one by one.
     """
+    bound_batches(spark)
     rows = docs.select(_others(docs), "text", "lang")
     model = tokenizer_file("piece_bpe_32k.model")
     verdicts = quality_rules.quality_verdicts(rows, model, id_column="row", language_column="lang", with_text=True)
@@ -50,6 +52,7 @@ def no_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     Rows are told apart by a hash of id and text. So a clean text stays if its id is also that of
     a copy, copies without an id go, and of rows with equal id and text one stays.
     """
+    bound_batches(spark)
     key = F.xxhash64("doc_id", "text")
     found = ngram_join.near_duplicate_components(docs.select(key.alias("doc_id"), "text"), size=5, percent=80)
     found = materialize(found.select(F.col("doc_id").alias("key"), "component_id"), "components")
@@ -62,6 +65,7 @@ def no_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut and pack the documents into sequences of 2048 tokens."""
+    bound_batches(spark)
     return packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json"))
 
 
