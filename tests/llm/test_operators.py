@@ -156,6 +156,26 @@ def test_sentence_pieces_equal_the_library(spark):
         assert [found[i] for i in range(len(texts))] == [model.encode(t or "") for t in texts]
 
 
+def test_only_rare_words_are_joined(spark, monkeypatch):
+    """However many distinct words there are, frequent ones are looked up without a shuffle."""
+    import sentencepiece
+
+    model = sentencepiece.SentencePieceProcessor(model_file=tokenizer("piece_bpe_32k.model"))
+    pieces = sentence_pieces.piece_table(spark, tokenizer("piece_bpe_32k.model"))
+    texts = [f"often seen {'abcdefgh'[i]}{'qrstuvwx'[i]}zz often" for i in range(8)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartitionByRange(8, "doc_id")
+    joined, join = [], sentence_pieces._joined
+
+    def watched(found, lexicon):
+        joined.extend(w for r in found.select("rare").collect() for w in r.rare)
+        return join(found, lexicon)
+
+    monkeypatch.setattr(sentence_pieces, "_joined", watched)
+    found = dict(sentence_pieces.encode_documents(docs, pieces, most=5).collect())
+    assert [found[i] for i in range(8)] == [model.encode(t) for t in texts]
+    assert joined and not {"▁often", "▁seen"} & set(joined)
+
+
 def test_viterbi_finds_the_best_path(spark):
     table = [("▁", 0, -3.0), ("a", 1, -2.0), ("b", 2, -2.5), ("ab", 3, -3.0), ("ba", 4, -1.0), ("▁a", 5, -2.0), ("aba", 6, -9.0)]
     pieces = spark.createDataFrame(table, "piece string, id int, score double")
