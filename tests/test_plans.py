@@ -42,9 +42,10 @@ def test_scans_are_pruned(spark, data_root):
     assert "ReadSchema: struct<product_id:bigint,cost_price:decimal(10,2)>" in plan
 
 
-def test_products_keep_no_sums_per_order(spark, data_root):
+@pytest.mark.parametrize("name", ["dim_products", "top_products"])
+def test_products_keep_no_sums_per_order(spark, data_root, name):
     """Orders per product are counted on bare keys: memory for sums doesn't grow with the lines."""
-    plan = _plan(jobs.dim_products(spark, f"{data_root}/sf0.001"))
+    plan = _plan(getattr(jobs, name)(spark, f"{data_root}/sf0.001"))
     keys = [line for line in plan.splitlines() if "HashAggregate(keys=[" in line]
     per_order = [line for line in keys if "product_id" in (k := line.split("functions=")[0]) and "order_id" in k]
     assert per_order and all("functions=[]" in line for line in per_order)
