@@ -83,9 +83,10 @@ def gold_refresh(
 ) -> DataFrame:
     """Rebuild and publish the seven Gold tables from published Silver."""
     s = silver_tables if silver_tables is not None else published_silver(wh)
-    models = gold.build_gold(s, ctx.as_of)
-    frames = {name: _tagged(df, "gold", name, column_tags) for name, df in models.items()}
-    return _counts_frame(wh.spark, wh.publish_all(frames, "gold", _version(ctx)))
+    with gold.kept_by_order(s) as shared:
+        models = gold.build_gold(shared, ctx.as_of)
+        frames = {name: _tagged(df, "gold", name, column_tags) for name, df in models.items()}
+        return _counts_frame(wh.spark, wh.publish_all(frames, "gold", _version(ctx)))
 
 
 def merge_order_history(wh: Warehouse, states: DataFrame, ctx: RunContext) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import pytest
 
+from strata.operators import gold
 from strata.plans import jobs
 
 # Jobs that only read; writers are covered by the writer tests.
@@ -49,3 +50,14 @@ def test_products_keep_no_sums_per_order(spark, data_root, name):
     keys = [line for line in plan.splitlines() if "HashAggregate(keys=[" in line]
     per_order = [line for line in keys if "product_id" in (k := line.split("functions=")[0]) and "order_id" in k]
     assert per_order and all("functions=[]" in line for line in per_order)
+
+
+def test_gold_tables_share_one_shuffle_by_order(spark, data_root):
+    """Tables that are kept by order are joined and grouped by order without another shuffle."""
+    with gold.kept_by_order(jobs._silver(spark, f"{data_root}/sf0.001")) as shared:
+        facts = gold.build_gold(shared, jobs.CTX.as_of)
+        for name in ("fact_sales", "fact_payment_summary", "fact_shipment_performance"):
+            facts[name].collect()
+            plan = _plan(facts[name]).split("== Initial Plan ==")[0]
+            above = [line for line in plan.splitlines() if "Exchange" in line and "REPARTITION_BY_NUM" not in line]
+            assert "InMemoryTableScan" in plan and not [line for line in above if "hashpartitioning(order_id" in line], plan
