@@ -62,7 +62,7 @@ class Warehouse:
         """
         path = self.version_path(layer, name, version)
         obs = Observation(f"rows-{uuid.uuid4().hex}")
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").option("compression", "zstd").parquet(path)
         return path, int(obs.get["rows"])
 
     def commit(self, entries: list[tuple[str, str, str, str, int]]) -> None:
