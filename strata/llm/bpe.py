@@ -8,6 +8,7 @@ gathered from these. The result equals that of encoding each text whole.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -20,6 +21,8 @@ from strata.llm.arrow_text import slices, span_hashes, utf8
 REMEMBERED = 1_500_000
 #: Bytes of text whose new pieces are learnt together, as each time the table is written anew.
 LEARN_BYTES = 1 << 21
+#: New pieces given to a tokenizer at once. It returns far larger objects than the ids that are kept.
+PIECES_AT_ONCE = 4096
 
 SPACE, LETTER, DIGIT, OTHER = range(4)
 
@@ -95,10 +98,14 @@ class PieceEncoder:
         """Encode new distinct pieces, whose hashes are ``keys`` in ascending order."""
         if len(self._keys) + len(keys) > REMEMBERED:
             self._forget()
-        found = self._encode_pieces(pieces)
-        count = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
+        counts, ids = [], []
+        for k in range(0, len(pieces), PIECES_AT_ONCE):
+            found = self._encode_pieces(pieces[k : k + PIECES_AT_ONCE])
+            counts.append(np.fromiter(map(len, found), dtype=np.int64, count=len(found)))
+            ids.append(np.fromiter((i for x in found for i in x), np.uint32, int(counts[-1].sum())))
+        count = np.concatenate(counts)
         first = len(self._ids) + np.cumsum(count) - count
-        self._ids = np.concatenate([self._ids, np.fromiter((i for x in found for i in x), np.uint32, int(count.sum()))])
+        self._ids = np.concatenate([self._ids, *ids])
         at = np.searchsorted(self._keys, keys)
         self._keys = np.insert(self._keys, at, keys)
         self._first, self._count = np.insert(self._first, at, first), np.insert(self._count, at, count)
@@ -138,10 +145,12 @@ def batch_encoder(path: str) -> PieceEncoder:
     """This process's encoder for a byte-level BPE file of the ``tokenizers`` library.
 
     A Python worker keeps it from task to task. The names of special tokens in a text are
-    ordinary text.
+    ordinary text. Spark runs a worker per core, so the library starts no threads of its own
+    (each would hold on to memory), unless the environment says otherwise.
     """
     from tokenizers import Tokenizer
 
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
 

@@ -19,6 +19,7 @@ import pytest
 
 from strata.llm import bpe, html_text, language_id, neighbours, ngram_join, packing, quality_rules, sentence_pieces, token_files
 from strata.llm import url_rules, web_archives
+from strata.llm.arrow_text import SPACES, spans
 
 ODD_TEXTS = [
     None, "", " ", "\n\n", "one", "a's 's it's we'll'd 'll '' street\n's", "  lead  trail ", "日本語 テスト。a 😀's", "x " * 3000, "x " * 3000,
@@ -89,6 +90,21 @@ def test_ngram_join_odd_rows(spark):
     assert ngram_join.near_duplicate_components(docs.limit(0)).count() == 0
 
 
+def test_new_pieces_are_encoded_in_small_groups():
+    """A tokenizer's results are much larger than the ids: they must not pile up for a whole batch."""
+    asked = []
+
+    def encode(pieces):
+        asked.append(len(pieces))
+        return [[len(p), int(p)] for p in pieces]
+
+    encoder = bpe.PieceEncoder(lambda data, offsets: spans(~SPACES[data], offsets)[:2], encode)
+    texts = [" ".join(map(str, range(k, k + 5000))) for k in (0, 3000, 9000)]
+    got = [ids.tolist() for ids in encoder.encode(pa.array(texts))]
+    assert got == [[i for w in t.split() for i in (len(w), int(w))] for t in texts]
+    assert sum(asked) == 13_000 and max(asked) <= 4096
+
+
 def test_encoding_equals_the_library():
     from tokenizers import Tokenizer
 
