@@ -52,6 +52,18 @@ def test_products_keep_no_sums_per_order(spark, data_root, name):
     assert per_order and all("functions=[]" in line for line in per_order)
 
 
+def test_more_lines_mean_more_tasks_not_larger_ones(spark, data_root):
+    """Shuffle partitions of the product model are merged up to 8 MiB, whatever the session allowed before."""
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    try:
+        spark.conf.set(size, "64m")
+        assert len(jobs.top_products(spark, f"{data_root}/sf0.001").collect()) == 15
+        assert int(spark.conf.get(size)) == 8 << 20
+    finally:
+        spark.conf.set(size, before)
+
+
 def test_gold_tables_share_one_shuffle_by_order(spark, data_root):
     """Tables that are kept by order are joined and grouped by order without another shuffle."""
     with gold.kept_by_order(jobs._silver(spark, f"{data_root}/sf0.001")) as shared:
