@@ -73,3 +73,19 @@ def test_gold_tables_share_one_shuffle_by_order(spark, data_root):
             plan = _plan(facts[name]).split("== Initial Plan ==")[0]
             above = [line for line in plan.splitlines() if "Exchange" in line and "REPARTITION_BY_NUM" not in line]
             assert "InMemoryTableScan" in plan and not [line for line in above if "hashpartitioning(order_id" in line], plan
+
+
+def test_small_layers_are_kept_in_few_partitions(spark, data_root):
+    """A small batch of orders is not dealt out to hundreds of nearly empty tasks per Gold table."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "200")
+        with gold.kept_by_order(jobs._silver(spark, f"{data_root}/sf0.001")) as shared:
+            assert shared["stg_orders"].rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+            sales = gold.build_gold(shared, jobs.CTX.as_of)["fact_sales"]
+            sales.collect()
+            plan = _plan(sales).split("== Initial Plan ==")[0]
+            above = [line for line in plan.splitlines() if "Exchange" in line and "REPARTITION_BY_NUM" not in line]
+            assert not [line for line in above if "hashpartitioning(order_id" in line], plan
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
