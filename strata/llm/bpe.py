@@ -17,10 +17,10 @@ import pyarrow as pa
 
 from strata.llm.arrow_text import slices, span_hashes, utf8
 
-#: Distinct pieces that one Python worker remembers: about 150 MB. Beyond that it starts anew.
-REMEMBERED = 1_500_000
+#: Distinct pieces that one encoder remembers: about 20 MB. Beyond that it keeps those that came up again.
+REMEMBERED = 500_000
 #: Bytes of text whose new pieces are learnt together, as each time the table is written anew.
-LEARN_BYTES = 1 << 21
+LEARN_BYTES = 1 << 20
 #: New pieces given to a tokenizer at once. It returns far larger objects than the ids that are kept.
 PIECES_AT_ONCE = 4096
 
@@ -77,37 +77,52 @@ def split_points(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return at[starts]
 
 
+def _gathered(ids: np.ndarray, first: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The runs of ``ids`` with these starts and lengths, one after the other, and the offsets between them."""
+    total = np.concatenate(([0], np.cumsum(count, dtype=np.int64)))
+    at = np.repeat(first - total[:-1], count)
+    at += np.arange(total[-1])
+    return ids[at], total
+
+
 class PieceEncoder:
-    """Encodes Arrow text columns piece by piece and remembers the ids of the pieces it has seen.
+    """Encodes Arrow text columns piece by piece and remembers the ids of pieces it has seen.
 
     ``split`` finds the pieces' starts and ends in a batch's bytes, ``encode`` gives the ids
-    of each of a list of pieces.
+    of each of a list of pieces. Most pieces never come up again, so when the memory is full
+    only those that did stay. It therefore stays small however much text a process encodes.
     """
 
     def __init__(self, split: Callable[..., tuple[np.ndarray, np.ndarray]], encode: Callable[[list[str]], list[list[int]]]):
         self._split, self._encode_pieces = split, encode
-        self._forget()
-
-    def _forget(self) -> None:
         self._keys = np.zeros(0, dtype=np.uint64)
         self._first = np.zeros(0, dtype=np.int64)
-        self._count = np.zeros(0, dtype=np.int64)
+        self._count = np.zeros(0, dtype=np.int32)
+        self._again = np.zeros(0, dtype=bool)
         self._ids = np.zeros(0, dtype=np.uint32)
 
+    def _make_room(self, needed: np.ndarray) -> None:
+        """Forget pieces that did not come up again since the last time; if most did, all but the ``needed`` ones."""
+        keep = self._again
+        if keep.sum() > REMEMBERED // 2:
+            keep = np.zeros(len(self._keys), dtype=bool)
+            keep[needed] = True
+        self._keys, self._count = self._keys[keep], self._count[keep]
+        self._ids, total = _gathered(self._ids, self._first[keep], self._count)
+        self._first, self._again = total[:-1], np.zeros(len(self._keys), dtype=bool)
+
     def _learn(self, keys: np.ndarray, pieces: list[str]) -> None:
         """Encode new distinct pieces, whose hashes are ``keys`` in ascending order."""
-        if len(self._keys) + len(keys) > REMEMBERED:
-            self._forget()
         counts, ids = [], []
         for k in range(0, len(pieces), PIECES_AT_ONCE):
             found = self._encode_pieces(pieces[k : k + PIECES_AT_ONCE])
-            counts.append(np.fromiter(map(len, found), dtype=np.int64, count=len(found)))
+            counts.append(np.fromiter(map(len, found), dtype=np.int32, count=len(found)))
             ids.append(np.fromiter((i for x in found for i in x), np.uint32, int(counts[-1].sum())))
         count = np.concatenate(counts)
-        first = len(self._ids) + np.cumsum(count) - count
+        first = len(self._ids) + np.cumsum(count, dtype=np.int64) - count
         self._ids = np.concatenate([self._ids, *ids])
         at = np.searchsorted(self._keys, keys)
-        self._keys = np.insert(self._keys, at, keys)
+        self._keys, self._again = np.insert(self._keys, at, keys), np.insert(self._again, at, False)
         self._first, self._count = np.insert(self._first, at, first), np.insert(self._count, at, count)
 
     def encode_flat(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -120,15 +135,14 @@ class PieceEncoder:
         known = np.zeros(len(keys), dtype=bool)
         inside = place < len(self._keys)
         known[inside] = self._keys[place[inside]] == keys[inside]
+        self._again[place[known]] = True
         if not known.all():
             if len(self._keys) + int((~known).sum()) > REMEMBERED:
-                known[:] = False  # the table starts anew, so all pieces here are new to it
+                self._make_room(place[known])
             raw, new = data.tobytes(), sample[~known]
             self._learn(keys[~known], [raw[a:b].decode("utf-8") for a, b in zip(starts[new].tolist(), ends[new].tolist(), strict=True)])
             place = np.searchsorted(self._keys, keys)
-        count = self._count[place][which]
-        total = np.concatenate(([0], np.cumsum(count)))
-        ids = self._ids[np.repeat(self._first[place][which] - total[:-1], count) + np.arange(total[-1])]
+        ids, total = _gathered(self._ids, self._first[place][which], self._count[place][which])
         return ids, total[np.searchsorted(starts, offsets)]
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:

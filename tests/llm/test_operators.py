@@ -105,6 +105,26 @@ def test_new_pieces_are_encoded_in_small_groups():
     assert sum(asked) == 13_000 and max(asked) <= 4096
 
 
+def test_encoder_forgets_only_rare_pieces(monkeypatch):
+    """New pieces never stop coming, so few may be remembered; common ones must not be encoded time and again."""
+    monkeypatch.setattr(bpe, "REMEMBERED", 1000)
+    asked = []
+
+    def encode(pieces):
+        asked.extend(map(int, pieces))
+        return [[len(p), int(p)] for p in pieces]
+
+    encoder = bpe.PieceEncoder(lambda data, offsets: spans(~SPACES[data], offsets)[:2], encode)
+    rare = [[*range(20), *range(k, k + 300)] for k in range(1000, 7000, 300)]
+    returning = [list(range(k, k + 300)) for k in (10_000, 10_300, 10_600) * 2 + (10_900, 10_000)]
+    for numbers in rare + returning:
+        ids = next(encoder.encode(pa.array([" ".join(map(str, numbers))])))
+        assert ids.tolist() == [i for n in numbers for i in (len(str(n)), n)]
+        assert len(encoder._keys) <= 1000
+        if numbers is rare[-1]:
+            assert sorted(asked) == [*range(20), *range(1000, 7000)]
+
+
 def test_encoding_equals_the_library():
     from tokenizers import Tokenizer
 
